@@ -78,8 +78,9 @@ def listing_features(listings: DataFrame, horizons=HORIZONS, all_horizons: bool
     """
     days = listing_day_rollup(listings)
     by_month = Window.partitionBy("user_id", "month")
-    for h, limit in horizons.items():
-        days = days.withColumn(f"month_n_{h}", F.sum(F.when(F.col("age") <= limit, F.col("n")).otherwise(0)).over(by_month))
+    days = days.select("*", *[
+        F.sum(F.when(F.col("age") <= limit, F.col("n")).otherwise(0)).over(by_month).alias(f"month_n_{h}")
+        for h, limit in horizons.items()])
 
     aggs = [F.max("age").alias("span")]
     for h, limit in horizons.items():
