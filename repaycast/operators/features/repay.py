@@ -1,11 +1,10 @@
 """Repayment-habit features from earlier instalments.
 
 For each instalment, ``d`` is the number of days it was repaid before its due
-date (-1 when late or never repaid) and ``c`` is ``d`` capped at 31. Every
-statistic is a per-user aggregate over instalment rows, so the per-user step
-is a single grouped aggregation with map-side partial aggregation. The only
-other shuffle attaches each row's share of same-``c`` rows, computed from a
-per-(user, c) count table.
+date (-1 when late or never repaid) and ``c`` is ``d`` capped at 31. The log
+is first reduced to counts per (user, d, amount, first instalment); every
+statistic is then a count-weighted aggregate over those groups, joined with a
+small per-(user, c) table that carries value shares and modes.
 """
 
 from __future__ import annotations
@@ -34,42 +33,38 @@ def instalment_days(logs: DataFrame, cap: int = PREPAY_CAP) -> DataFrame:
     return logs.withColumns({"prepay_days": d, "prepay_days_capped": capped(d, cap)})
 
 
-def with_value_share(rows: DataFrame, key: str = "user_id", value: str = "c") -> DataFrame:
-    """Add ``share``: the fraction of the key's rows that have this row's value, as exact counts.
-
-    Adds ``n_value`` (rows of the key with this value) and ``n_key`` (rows of the key).
-    """
-    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("n_value"))
-    counts = counts.withColumn("n_key", F.sum("n_value").over(Window.partitionBy(key)))
-    return rows.join(counts, [key, value])
-
-
 def _dbl(c):
     return c.cast("double")
 
 
-def status_counts_aggs():
-    d = F.col("d")
-    return [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(d > 0).alias("prepay_time"),
-        F.count_if(d == 0).alias("normal_times"),
-        F.count_if(d < 0).alias("default_times"),
-    ]
-
+def instalment_groups(logs: DataFrame, cap: int = PREPAY_CAP) -> DataFrame:
+    """Instalments reduced to counts per (user, d, due_amt, first instalment or not).
 
-def status_counts_cols():
-    rows = F.col("rows")
-    return [
-        F.col("prepay_time"), (F.col("prepay_time") / rows).alias("prepay_time_pct"),
-        F.col("normal_times"), (F.col("normal_times") / rows).alias("normal_times_pct"),
-        F.col("default_times"), (F.col("default_times") / rows).alias("default_times_pct"),
-    ]
-
-
-def _prepared(logs: DataFrame, cap: int) -> DataFrame:
+    Every repayment-habit statistic is a function of these groups, so the raw
+    log is shuffled once, after map-side partial aggregation, and a borrower
+    with a huge log reaches later steps as one row per distinct (d, amount)
+    rather than one row per instalment.
+    """
     d = prepay_days("due_date", "repay_date")
-    return logs.select("user_id", "order_id", "due_amt", d.alias("d"), capped(d, cap).alias("c"))
+    rows = logs.select("user_id", "due_amt", d.alias("d"), (F.col("order_id") == 1).alias("first"))
+    groups = rows.groupBy("user_id", "d", "due_amt", "first").agg(F.count(F.lit(1)).alias("n"))
+    return groups.withColumn("c", capped("d", cap))
+
+
+def value_shares(groups: DataFrame) -> DataFrame:
+    """Per (user, c): rows with that c, the user's rows, and the user's most common c overall and
+    among first instalments (ties to the smallest value)."""
+    per_c = groups.groupBy("user_id", "c").agg(
+        F.sum("n").alias("n_value"), F.sum(F.when(F.col("first"), F.col("n")).otherwise(0)).alias("n_first"))
+    by_user = Window.partitionBy("user_id")
+    most = by_user.orderBy(F.col("n_value").desc(), F.col("c"))
+    most_first = by_user.orderBy(F.col("n_first").desc(), F.col("c"))
+    return per_c.select(
+        "user_id", "c", "n_value",
+        F.sum("n_value").over(by_user).alias("n_key"),
+        F.first("c").over(most).alias("mode_c"),
+        F.first(F.when(F.col("n_first") > 0, F.col("c"))).over(most_first).alias("mode_first"),
+    )
 
 
 def repay_features(logs: DataFrame, cap: int = PREPAY_CAP, families=("status", "periods", "days", "weighted",
@@ -81,41 +76,51 @@ def repay_features(logs: DataFrame, cap: int = PREPAY_CAP, families=("status", "
     c), ``weighted`` (due amount times the share of same-c rows, rounded
     half-even to 4 places), ``amounts`` (due amounts of overdue and on-time
     rows) and ``first`` (first instalments only). Mode ties go to the smallest
-    value; missing statistics become 0 where the family defines one.
+    value; missing statistics become 0 where the family defines one. Means are
+    count-weighted sums over the instalment groups, divided once at the end.
     """
-    rows = _prepared(logs, cap)
-    d, c = F.col("d"), F.col("c")
-    amt = F.col("due_amt")
-    first = F.col("order_id") == 1
-    if "weighted" in families:
-        rows = with_value_share(rows, "user_id", "c")
-        w = F.bround(
-            (amt * F.col("n_value")).cast("decimal(28,4)") / F.col("n_key").cast("decimal(10,0)"), 4)
-        rows = rows.withColumn("w", w)
+    groups = instalment_groups(logs, cap)
+    shares = value_shares(groups)
+    g = groups.join(shares, ["user_id", "c"])
+    n, d, c, amt = F.col("n"), F.col("d"), F.col("c"), F.col("due_amt")
+    first = F.col("first")
     r = periods_ahead(d)
-
-    aggs = status_counts_aggs()
-    aggs += [
-        F.max(r).alias("r_max"), F.avg(F.when(r > 1, r)).alias("r_mean"),
-        F.max(c).alias("c_max"), F.avg(c).alias("c_mean"), F.mode(c, True).alias("c_mode"),
-        F.max(F.when(d < 0, amt)).alias("da_max"), F.avg(F.when(d < 0, amt)).alias("da_mean"),
+    w = F.bround((amt * F.col("n_value")).cast("decimal(28,4)") / F.col("n_key").cast("decimal(10,0)"), 4)
+
+    def total(cond=None, value=None):
+        weight = n if value is None else n * value
+        return F.sum(weight if cond is None else F.when(cond, weight))
+
+    def wmean(value, cond=None):
+        return total(cond, value).cast("double") / total(cond)
+
+    aggs = [
+        total().alias("rows"),
+        F.coalesce(total(d > 0), F.lit(0)).alias("prepay_time"),
+        F.coalesce(total(d == 0), F.lit(0)).alias("normal_times"),
+        F.coalesce(total(d < 0), F.lit(0)).alias("default_times"),
+        F.max(r).alias("r_max"), wmean(r, r > 1).alias("r_mean"),
+        F.max(c).alias("c_max"), wmean(c).alias("c_mean"), F.first("mode_c").alias("c_mode"),
+        F.max(F.when(d < 0, amt)).alias("da_max"), wmean(amt, d < 0).alias("da_mean"),
         F.min(F.when(d < 0, amt)).alias("da_min"),
-        F.max(F.when(d == 0, amt)).alias("na_max"), F.avg(F.when(d == 0, amt)).alias("na_mean"),
+        F.max(F.when(d == 0, amt)).alias("na_max"), wmean(amt, d == 0).alias("na_mean"),
         F.min(F.when(d == 0, amt)).alias("na_min"),
-        F.max(F.when(first, c)).alias("fc_max"), F.avg(F.when(first, c)).alias("fc_mean"),
-        F.min(F.when(first, c)).alias("fc_min"), F.mode(F.when(first, c), True).alias("fc_mode"),
-        F.max(F.when(first, amt)).alias("fa_max"), F.avg(F.when(first, amt)).alias("fa_mean"),
+        F.max(F.when(first, c)).alias("fc_max"), wmean(c, first).alias("fc_mean"),
+        F.min(F.when(first, c)).alias("fc_min"), F.first("mode_first", ignorenulls=True).alias("fc_mode"),
+        F.max(F.when(first, amt)).alias("fa_max"), wmean(amt, first).alias("fa_mean"),
         F.min(F.when(first, amt)).alias("fa_min"),
+        F.max(w).alias("w_max"), (total(None, w).cast("double") / F.first("n_key")).alias("w_mean"), F.min(w).alias("w_min"),
     ]
-    if "weighted" in families:
-        aggs += [F.max("w").alias("w_max"), F.avg("w").alias("w_mean"), F.min("w").alias("w_min")]
-    per_user = rows.groupBy("user_id").agg(*aggs)
+    per_user = g.groupBy("user_id").agg(*aggs)
 
     def z(col, cast="double"):
         return F.coalesce(F.col(col), F.lit(0)).cast(cast)
 
-    groups = {
-        "status": status_counts_cols(),
+    rows = F.col("rows")
+    groups_out = {
+        "status": [F.col("prepay_time").cast("long").alias("prepay_time"), (F.col("prepay_time") / rows).alias("prepay_time_pct"),
+                   F.col("normal_times").cast("long").alias("normal_times"), (F.col("normal_times") / rows).alias("normal_times_pct"),
+                   F.col("default_times").cast("long").alias("default_times"), (F.col("default_times") / rows).alias("default_times_pct")],
         "periods": [F.col("r_max").cast("int").alias("max_continue_repay_times_once"),
                     _dbl(F.col("r_mean")).alias("mean_continue_repay_times_once")],
         "days": [F.col("c_max").cast("int").alias("prepay_days_max"),
@@ -134,5 +139,5 @@ def repay_features(logs: DataFrame, cap: int = PREPAY_CAP, families=("status", "
     out = []
     for name in ("status", "periods", "days", "weighted", "amounts", "first"):
         if name in families:
-            out += groups[name]
+            out += groups_out[name]
     return per_user.select("user_id", *out)
