@@ -59,13 +59,36 @@ def fill_missing(df: DataFrame, exclude: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def build_model_table(tables: dict[str, DataFrame], eval_months=EVAL_MONTHS) -> DataFrame:
+# Date column of each history table that places a row in time.
+HISTORY_DATES = {
+    "listing_info": "auditing_date",
+    "user_repay_logs": "due_date",
+    "user_info": "insertdate",
+    "user_taglist": "insertdate",
+    "user_behavior_logs": "behavior_time",
+}
+
+
+def history_before(tables: dict[str, DataFrame], cutoff) -> dict[str, DataFrame]:
+    """The history tables restricted to rows dated before ``cutoff`` (a date), so features built from
+    them never see later data. The filter reaches the Parquet scan."""
+    out = dict(tables)
+    for name, col in HISTORY_DATES.items():
+        if name in out:
+            out[name] = out[name].where(F.col(col) < F.lit(cutoff))
+    return out
+
+
+def build_model_table(tables: dict[str, DataFrame], eval_months=EVAL_MONTHS, cutoff=None) -> DataFrame:
     """Label the loans and left-join the five feature families on ``user_id``.
 
     Returns the 202 model columns in file order followed by ``auditing_date``,
     ``due_date`` and ``set_type``. Missing features are filled (strings 'UNK',
-    numbers 0); the label of test loans stays null.
+    numbers 0); the label of test loans stays null. With ``cutoff``, the
+    families only use history dated before it (for honest hold-out evaluation).
     """
+    if cutoff is not None:
+        tables = history_before(tables, cutoff)
     loans = loan_labels(tables["loan_train"], tables["loan_test"], eval_months)
     families = [
         repay.repay_features(tables["user_repay_logs"]),
@@ -79,3 +102,45 @@ def build_model_table(tables: dict[str, DataFrame], eval_months=EVAL_MONTHS) ->
         joined = joined.join(fam, "user_id", "left")
     table = joined.select(*model_columns(), *SIDE_COLUMNS)
     return fill_missing(table, exclude=["label"] + SIDE_COLUMNS)
+
+
+def model_schema(table: DataFrame, labelled: bool = True):
+    """Schema of the exported model file: the model columns in order (without label for test files)."""
+    from pyspark.sql import types as T
+    fields = []
+    for name in model_columns():
+        if name == "label" and not labelled:
+            continue
+        dtype = table.schema[name].dataType
+        if isinstance(dtype, T.ArrayType):
+            dtype = T.StringType()
+        fields.append(T.StructField(name, dtype))
+    return T.StructType(fields)
+
+
+ROLES = ("all", "used", "unused", "category", "continuous")
+
+
+def select_features(df: DataFrame, role: str = "all", unused: list[str] | None = None,
+                    categories: list[str] | None = None) -> DataFrame:
+    """Keep the model columns of one role: all, used (all but ``unused``), unused, category or continuous.
+
+    Names in ``unused`` or ``categories`` that are not model columns are rejected.
+    """
+    if role not in ROLES:
+        raise ValueError(f"role must be one of {ROLES}")
+    known = set(model_columns())
+    unused = list(unused or [])
+    categories = list(categories if categories is not None else CATEGORY_COLUMNS)
+    unknown = sorted((set(unused) | set(categories)) - known)
+    if unknown:
+        raise ValueError(f"not model columns: {unknown}")
+    features = [c for c in model_columns() if c not in ID_COLUMNS]
+    chosen = {
+        "all": features,
+        "used": [c for c in features if c not in unused],
+        "unused": [c for c in features if c in unused],
+        "category": [c for c in features if c in categories],
+        "continuous": [c for c in features if c not in categories and c != "tag_list"],
+    }[role]
+    return df.select(*[c for c in ID_COLUMNS if c in df.columns], *chosen)
