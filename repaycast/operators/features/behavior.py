@@ -87,8 +87,12 @@ def rank_active_months(days: DataFrame) -> DataFrame:
     most two rows per calendar day here, so the per-user window stays small.
     """
     by_user = Window.partitionBy("user_id").orderBy(F.col("month").desc())
-    return (days.withColumn("month", month_index("day"))
-            .withColumn("month_rank", F.dense_rank().over(by_user) - 1))
+    in_order = Window.partitionBy("user_id").orderBy("month", "day", "g")
+    ranked = (days.withColumn("month", month_index("day"))
+              .withColumn("month_rank", F.dense_rank().over(by_user) - 1))
+    previous = F.lag("month").over(in_order)
+    # The first day row of each active month carries the gap back to the previous active month.
+    return ranked.withColumn("month_gap", F.when(previous != F.col("month"), F.col("month") - previous))
 
 
 def _pop_std(count, total, squares):
@@ -130,9 +134,21 @@ def slice_aggregates(ranked: DataFrame, horizons=MONTH_HORIZONS, groups=TYPE_GRO
                 F.sum(when_in("cell_sq")).alias(f"{prefix}__cell_sq"),
                 F.max(when_in("cell_max")).alias(f"{prefix}__cell_max"),
             ]
+    aggs += [F.max("month_gap").alias("__gap_max"), F.avg("month_gap").alias("__gap_mean"),
+             F.min("month_gap").alias("__gap_min"), F.sum("month_gap").alias("__gap_sum")]
     return ranked.groupBy("user_id").agg(*aggs)
 
 
+def gap_stats_from(per_user: DataFrame) -> list:
+    """Month-gap columns; all 0 for a user with a single active month."""
+    return [
+        F.coalesce(F.col("__gap_max"), F.lit(0)).cast("long").alias("max_month_diff"),
+        F.coalesce(F.col("__gap_mean"), F.lit(0.0)).cast("double").alias("mean_month_diff"),
+        F.coalesce(F.col("__gap_min"), F.lit(0)).cast("long").alias("min_month_diff"),
+        F.coalesce(F.col("__gap_sum"), F.lit(0)).cast("long").alias("sum_month_diff"),
+    ]
+
+
 def activity_stats_from(per_user: DataFrame, horizons=MONTH_HORIZONS, groups=TYPE_GROUPS) -> list:
     cols = []
     for _, _, p in slice_prefixes(horizons, groups):
@@ -219,7 +235,6 @@ def behavior_features(events: DataFrame, horizons=MONTH_HORIZONS, groups=TYPE_GR
     ranked = rank_active_months(behavior_day_rollup(events, groups))
     per_user = slice_aggregates(ranked, horizons, groups)
     stats = activity_stats_from(per_user, horizons, groups) + dawn_stats_from(per_user, horizons, groups)
-    wide = per_user.select("user_id", *stats)
+    wide = per_user.select("user_id", *stats, *gap_stats_from(per_user))
     names = sorted(activity_columns(horizons, groups) + dawn_columns(horizons, groups))
-    gaps = month_gaps_of(ranked.select("user_id", "month").distinct())
-    return wide.join(gaps, "user_id", "left").select("user_id", *names, *GAP_COLS)
+    return wide.select("user_id", *names, *GAP_COLS)
