@@ -13,7 +13,7 @@ from repaycast.operators.assemble import build_model_table, model_columns
 from repaycast.operators.entity import ACTIVITY_STREAKS_SCHEMA, activity_streaks, apply_per_entity
 from repaycast.schemas import RAW_SCHEMAS
 from repaycast.sources.ingest import ingest_tables
-from repaycast.sources.store import run_dir, shared_dir
+from repaycast.sources.store import cut_lineage, run_dir, shared_dir
 from repaycast.sources.tables import load_tables, read_table, table_path
 from repaycast.streaming.behavior_counts import run_daily_counts
 from repaycast.streaming.profile_merge import merge_in_batches
@@ -91,7 +91,8 @@ def _field(df: DataFrame, name: str):
 
 def export_model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model table, export its splits, and report lines and fields per split as read back."""
-    table = build_model_table(load_tables(spark, data_dir, *MODEL_INPUTS))
+    # Materialised once: the range shuffle samples its input before the write reads it again.
+    table = cut_lineage(build_model_table(load_tables(spark, data_dir, *MODEL_INPUTS)))
     path = run_dir(spark, "export_model_splits")
     export_splits(table, path)
     written = spark.read.text(path)
