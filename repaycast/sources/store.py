@@ -92,10 +92,3 @@ class VersionedTable:
         if entry is None:
             return None
         return self.spark.read.format(entry["format"]).load(entry["path"])
-
-    def committed_tags(self) -> DataFrame | None:
-        """All commit-log rows (version, path, tag, format)."""
-        try:
-            return self.spark.read.parquet(self._log_path())
-        except Exception:  # no commit yet
-            return None
