@@ -104,3 +104,20 @@ def test_activity_streaks_brute_force(spark):
     assert (got[7].active_days, got[7].longest_streak, got[7].streaks) == (6, 3, 3)
     assert got[7].mean_gap_days == pytest.approx(8 / 5)
     assert (got[8].longest_streak, got[8].streaks, got[8].mean_gap_days) == (1, 1, 0.0)
+
+
+def test_stream_restart_picks_up_new_files_once(spark, sf0001):
+    """Stop after part of the log, restart with more files: every row is counted exactly once."""
+    src = tempfile.mkdtemp(prefix="events-")
+    events = spark.read.parquet(f"{sf0001}/user_behavior_logs.parquet")
+    pdf = events.toPandas()
+    half = len(pdf) // 2
+    pdf.iloc[:half].to_parquet(os.path.join(src, "part-000.parquet"), coerce_timestamps="us")
+    home = tempfile.mkdtemp(prefix="counts-")
+    schema = RAW_SCHEMAS["user_behavior_logs"]
+    run_daily_counts(spark, src, schema, f"{home}/table", f"{home}/ckpt")
+    pdf.iloc[half:].to_parquet(os.path.join(src, "part-001.parquet"), coerce_timestamps="us")
+    got = run_daily_counts(spark, src, schema, f"{home}/table", f"{home}/ckpt")
+    want = events.groupBy("user_id", F.to_date("behavior_time").alias("event_date"), "behavior_type").agg(
+        F.count(F.lit(1)).alias("events"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
