@@ -1,12 +1,18 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from repaycast.operators.forecast import allocate_repayments, loan_days
 from repaycast.plans.forecast import (
     DAILY_CASH_INFLOW_FREQUENCY_SQL,
+    DAILY_REPAID_AMOUNT_SQL,
+    FORECAST_BACKTEST_SQL,
     REPAY_FORECAST_FREQUENCY_SQL,
     daily_cash_inflow_frequency,
+    daily_repaid_amount,
+    forecast_backtest,
     repay_forecast_frequency,
 )
 from tests.compare import assert_same
@@ -40,3 +46,10 @@ def test_forecast_never_exceeds_due(spark, sf001):
     per_loan = out.groupBy("listing_id").agg(F.sum("repay_amt").alias("s")).join(test, "listing_id")
     assert per_loan.where(F.col("s") > F.col("due_amt").cast("double") + 1e-9).count() == 0
     assert out.where(F.col("repay_amt") < 0).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_backtest_and_actuals_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(daily_repaid_amount(spark, data_dir), DAILY_REPAID_AMOUNT_SQL, data_dir)
+    assert_same(forecast_backtest(spark, data_dir), FORECAST_BACKTEST_SQL, data_dir, rel=1e-7)
