@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -24,20 +25,15 @@ def apply_per_entity(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.Da
 def activity_streaks(days: pd.DataFrame) -> pd.DataFrame:
     """One row for a user's active days: longest run of consecutive days, number of runs,
     and the mean gap in days between active days (0 with one day)."""
-    d = pd.to_datetime(days["day"]).drop_duplicates().sort_values()
-    ordinal = (d - pd.Timestamp("1970-01-01")).dt.days.to_numpy()
-    gaps = ordinal[1:] - ordinal[:-1]
-    breaks = (gaps != 1).sum() if len(gaps) else 0
-    runs = int(breaks) + 1
-    longest, current = 1, 1
-    for g in gaps:
-        current = current + 1 if g == 1 else 1
-        longest = max(longest, current)
+    ordinal = np.unique((pd.to_datetime(days["day"]) - pd.Timestamp("1970-01-01")).dt.days.to_numpy())
+    gaps = np.diff(ordinal)
+    starts = np.flatnonzero(np.concatenate(([True], gaps != 1)))
+    runs = np.diff(np.append(starts, len(ordinal)))
     return pd.DataFrame({
         "user_id": [int(days["user_id"].iloc[0])],
         "active_days": [len(ordinal)],
-        "longest_streak": [longest],
-        "streaks": [runs],
+        "longest_streak": [int(runs.max())],
+        "streaks": [len(runs)],
         "mean_gap_days": [float(gaps.mean()) if len(gaps) else 0.0],
     })
 

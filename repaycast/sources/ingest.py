@@ -78,28 +78,31 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def ingest_table(df: DataFrame, name: str, out_root: str, quarantine: VersionedTable) -> DataFrame:
-    """Validate, quarantine and store one table. Returns a one-row count summary read from the stored output."""
-    checked = with_reject_reason(df, name)
-    kept = normalise(checked.where(F.col("reason").isNull()).drop("reason"), name)
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        F.lit(name).alias("table_name"), "reason",
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"))
-    spark = df.sparkSession
-    kept_path = VersionedTable(spark, f"{out_root}/tables/{name}").commit(kept, tag=name)
-    rejected_path = quarantine.commit(rejected, tag=name)
-    rows_kept = spark.read.parquet(kept_path).count()
-    rows_rejected = spark.read.parquet(rejected_path).count()
-    rows_read = df.count()
-    return spark.createDataFrame([(name, rows_read, rows_kept, rows_rejected)],
-                                 "table_name string, rows_read bigint, rows_kept bigint, rows_rejected bigint")
-
-
 def ingest_tables(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Ingest several tables; returns one summary row per table."""
+    """Validate, quarantine and store several tables; returns one count row per table.
+
+    Each kept table is committed as a new version of ``<out_root>/tables/<name>``;
+    the rejected rows of all tables (table name, reason and the row as JSON)
+    form one new version of ``<out_root>/quarantine``. Counts are read back
+    from the committed output.
+    """
     spark = next(iter(tables.values())).sparkSession
+    rejected_parts = []
     summaries = []
     for name, df in tables.items():
-        quarantine = VersionedTable(spark, f"{out_root}/quarantine/{name}")
-        summaries.append(ingest_table(df, name, out_root, quarantine))
-    return reduce(DataFrame.unionByName, summaries)
+        checked = with_reject_reason(df, name)
+        kept = normalise(checked.where(F.col("reason").isNull()).drop("reason"), name)
+        kept_path = VersionedTable(spark, f"{out_root}/tables/{name}").commit(kept, tag=name)
+        rejected_parts.append(checked.where(F.col("reason").isNotNull()).select(
+            F.lit(name).alias("table_name"), "reason",
+            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record")))
+        summaries.append(spark.read.parquet(kept_path).agg(
+            F.lit(name).alias("table_name"), F.lit(df.count()).cast("long").alias("rows_read"),
+            F.count(F.lit(1)).alias("rows_kept")))
+    quarantine_path = VersionedTable(spark, f"{out_root}/quarantine").commit(
+        reduce(DataFrame.unionByName, rejected_parts), tag="quarantine")
+    rejected = spark.read.parquet(quarantine_path).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_rejected"))
+    counts = reduce(DataFrame.unionByName, summaries)
+    return counts.join(rejected, "table_name", "left").select(
+        "table_name", "rows_read", "rows_kept", F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))

@@ -56,7 +56,8 @@ def test_ingest_normalises_and_quarantines(spark):
     assert kept.repay_date is None
     prof = VersionedTable(spark, f"{root}/tables/user_info").current().first()
     assert prof.cell_province is None and prof.id_province == "p01"
-    reasons = sorted(r.reason for r in VersionedTable(spark, f"{root}/quarantine/user_repay_logs").current().collect())
+    quarantine = VersionedTable(spark, f"{root}/quarantine").current().where("table_name = 'user_repay_logs'")
+    reasons = sorted(r.reason for r in quarantine.collect())
     assert reasons == ["bad_order_id", "missing_key"]
 
 
