@@ -1,7 +1,7 @@
 """Class-prior scoring: the baseline every fitted model must beat.
 
 The prior model scores every loan with the share of training loans in each
-class. It needs no features, so it is also the reference point for the
+class. It needs no features, so it is also the yardstick for the
 evaluation metrics and the fallback forecast when no fitted model exists.
 """
 
