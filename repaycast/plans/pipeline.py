@@ -49,7 +49,7 @@ def latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily event counts per borrower and type, maintained by a restartable streaming job."""
-    home = _home(spark, "behavior_daily_counts", data_dir)
+    home = _home(spark, "behavior_daily_counts_by_month", data_dir)
     return run_daily_counts(spark, table_path(data_dir, "user_behavior_logs"), RAW_SCHEMAS["user_behavior_logs"],
                             f"{home}/table", f"{home}/checkpoint")
 

@@ -92,3 +92,75 @@ class VersionedTable:
         if entry is None:
             return None
         return self.spark.read.format(entry["format"]).load(entry["path"])
+
+
+class PartitionedVersionedTable:
+    """A table stored as independently versioned partitions (for example one per month).
+
+    ``commit`` writes only the partitions present in the given rows, as a new
+    version folder, and appends one commit-log row per partition written;
+    ``current`` reads the newest version of every partition. A change that
+    touches a few partitions therefore costs work in proportion to those
+    partitions, not to the whole table. Nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition = partition
+
+    def _log_path(self) -> str:
+        return f"{self.root}/{_LOG}"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._log_path())
+        except Exception:  # no commit yet: the log folder does not exist
+            return None
+
+    def latest_tag(self) -> str | None:
+        """The tag of the newest commit, or None before the first commit."""
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).limit(1).first()
+        return None if row is None else row["tag"]
+
+    def _newest_paths(self, values: list[str] | None = None) -> list[str]:
+        log = self._log()
+        if log is None:
+            return []
+        if values is not None:
+            log = log.where(F.col("part").isin(values))
+        newest = log.groupBy("part").agg(F.max_by("path", "version").alias("path"))
+        # One row per partition value: bounded by the partitioning (months), not by the rows.
+        return sorted(r["path"] for r in newest.collect())
+
+    def read(self, values: list[str] | None = None) -> DataFrame | None:
+        """The newest version of the given partitions (all partitions when ``values`` is None).
+
+        Rows come back without the partition column, which lives only in the folder names.
+        """
+        paths = self._newest_paths(values)
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def current(self) -> DataFrame | None:
+        return self.read()
+
+    def commit(self, df: DataFrame, values: list[str], tag: str = "") -> str | None:
+        """Write ``df`` (which carries the partition column) as a new version of partitions ``values``.
+
+        ``values`` must list the partition values present in ``df``, as text.
+        """
+        if not values:
+            return None
+        version = new_run_id()
+        path = f"{self.root}/v-{version}"
+        df.write.partitionBy(self.partition).parquet(path)
+        entries = self.spark.createDataFrame(
+            [(version, f"{path}/{self.partition}={v}", tag, v) for v in values],
+            "version string, path string, tag string, part string")
+        entries.coalesce(1).write.mode("append").parquet(self._log_path())
+        return path

@@ -4,8 +4,10 @@ Rows arrive in storage order and can be up to ten days late. A watermark of
 ``lateness`` bounds the aggregation state: a (user, day, type) count stays
 open until the watermark passes the end of its day, so late rows within the
 bound still count and older state is dropped. Each micro-batch emits the
-counts it changed, and a foreachBatch sink upserts them into a keyed table of
-immutable versions. Progress lives in the checkpoint folder, so a restart after
+counts it changed, and a foreachBatch sink upserts them into a keyed table
+stored month by month: only the months a batch touches are rewritten, as new
+immutable versions, so a batch costs work in proportion to its own rows and
+the months they fall in, not to the whole history. Progress lives in the checkpoint folder, so a restart after
 a stop resumes from the last committed batch: nothing is lost, and a replayed
 batch only rewrites the same counts, so nothing is counted twice.
 """
@@ -15,9 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repaycast.sources.store import VersionedTable
+from repaycast.functions.dates import month_index
+from repaycast.sources.store import PartitionedVersionedTable
 
 KEYS = ["user_id", "event_date", "behavior_type"]
+MONTH = "event_month"
+COUNTS_SCHEMA = "user_id BIGINT, event_date DATE, behavior_type INT, events BIGINT"
 
 
 def event_instant(ntz_col: str) -> F.Column:
@@ -37,28 +42,37 @@ def daily_counts(events: DataFrame, lateness: str = "11 days") -> DataFrame:
 
 
 class CountsSink:
-    """foreachBatch sink: upsert a batch of updated counts into a versioned keyed table.
+    """foreachBatch sink: upsert a batch of updated counts into a month-partitioned versioned table.
 
-    Batch ids already committed are skipped, which makes replays after a
-    restart harmless.
+    For each month in the batch, the stored rows of that month lose the keys the
+    batch updates and gain the batch's rows. Batch ids already committed are
+    skipped, which makes replays after a restart harmless.
     """
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: PartitionedVersionedTable):
         self.table = table
 
     def last_batch(self) -> int:
-        entry = self.table.latest_entry()
-        return int(entry["tag"]) if entry is not None and entry["tag"] else -1
+        tag = self.table.latest_tag()
+        return int(tag) if tag else -1
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
             return
-        current = self.table.current()
-        if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select(*KEYS), KEYS, "left_anti").unionByName(batch)
-        self.table.commit(merged, tag=str(batch_id))
+        batch = batch.withColumn(MONTH, month_index("event_date")).persist()
+        try:
+            # Distinct months of one batch: bounded by the calendar.
+            months = sorted(str(r[0]) for r in batch.select(MONTH).distinct().collect())
+            stored = self.table.read(months)
+            if stored is None:
+                merged = batch
+            else:
+                kept = stored.withColumn(MONTH, month_index("event_date")).join(
+                    batch.select(*KEYS), KEYS, "left_anti")
+                merged = kept.unionByName(batch)
+            self.table.commit(merged, months, tag=str(batch_id))
+        finally:
+            batch.unpersist()
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -81,7 +95,7 @@ def run_daily_counts(spark: SparkSession, source: str, schema, table_root: str,
     """
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(stream_source_path(spark, source)))
-    table = VersionedTable(spark, table_root)
+    table = PartitionedVersionedTable(spark, table_root, MONTH)
     query = (daily_counts(events, lateness).writeStream
              .outputMode("update")
              .foreachBatch(CountsSink(table))
@@ -91,5 +105,5 @@ def run_daily_counts(spark: SparkSession, source: str, schema, table_root: str,
     query.awaitTermination()
     current = table.current()
     if current is None:
-        return spark.createDataFrame([], "user_id BIGINT, event_date DATE, behavior_type INT, events BIGINT")
-    return current
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return current.select(*KEYS, "events")

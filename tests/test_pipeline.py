@@ -122,3 +122,30 @@ def test_stream_restart_picks_up_new_files_once(spark, sf0001):
     want = events.groupBy("user_id", F.to_date("behavior_time").alias("event_date"), "behavior_type").agg(
         F.count(F.lit(1)).alias("events"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_counts_sink_rewrites_only_the_months_a_batch_touches(spark):
+    """Two batches of made-up counts: the second updates one January key and adds a March day."""
+    import datetime as dt
+
+    from repaycast.sources.store import PartitionedVersionedTable
+    from repaycast.streaming.behavior_counts import COUNTS_SCHEMA, MONTH, CountsSink
+
+    home = tempfile.mkdtemp(prefix="sink-")
+    table = PartitionedVersionedTable(spark, f"{home}/table", MONTH)
+    sink = CountsSink(table)
+    jan, feb, mar = dt.date(2018, 1, 31), dt.date(2018, 2, 1), dt.date(2018, 3, 5)
+    sink(spark.createDataFrame([(1, jan, 1, 2), (1, feb, 1, 1), (2, jan, 3, 5)], COUNTS_SCHEMA), 0)
+    feb_path = {r.part: r.path for r in spark.read.parquet(f"{home}/table/_commits").collect()}["24218"]
+    # The late row for user 1 on 31 January now carries its full count of 3.
+    sink(spark.createDataFrame([(1, jan, 1, 3), (7, mar, 2, 1)], COUNTS_SCHEMA), 1)
+    # A replay of batch 1 is skipped.
+    sink(spark.createDataFrame([(1, jan, 1, 99)], COUNTS_SCHEMA), 1)
+    log = spark.read.parquet(f"{home}/table/_commits").collect()
+    assert sorted((r.tag, r.part) for r in log) == [("0", "24217"), ("0", "24218"), ("1", "24217"), ("1", "24219")]
+    newest = {}
+    for r in sorted(log, key=lambda r: r.version):
+        newest[r.part] = r.path
+    assert newest["24218"] == feb_path
+    got = sorted(tuple(r) for r in table.current().select("user_id", "event_date", "behavior_type", "events").collect())
+    assert got == [(1, jan, 1, 3), (1, feb, 1, 1), (2, jan, 3, 5), (7, mar, 2, 1)]
