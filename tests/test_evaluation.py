@@ -60,3 +60,24 @@ def test_metrics_worked_example(spark):
     assert math.isclose(ev.accuracy(df).first().accuracy, 2 / 3)
     rmse = ev.amount_rmse(df).first().amount_rmse
     assert math.isclose(rmse, math.sqrt(((100 - 50) ** 2 + (200 - 60) ** 2 + 0) / 3))
+
+
+def test_calibration_table_brute_force(spark):
+    """Made-up three-class scores, including p = 1.0 and p = 0.0, checked against a direct count."""
+    from collections import defaultdict
+
+    rows = [(0, [0.7, 0.2, 0.1]), (1, [0.05, 0.95, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [0.34, 0.33, 0.33]),
+            (0, [0.71, 0.19, 0.1]), (2, [0.0, 0.0, 1.0])]
+    df = spark.createDataFrame(rows, "label int, probabilities array<double>")
+    got = {(r.class_id, r.bin): (r.rows, r.mean_probability, r.observed_rate)
+           for r in ev.calibration_table(df, bins=10).collect()}
+    want = defaultdict(list)
+    for label, probs in rows:
+        for c, p in enumerate(probs):
+            want[(c, min(int(math.floor(p * 10)), 9))].append((p, 1.0 if label == c else 0.0))
+    assert set(got) == set(want)
+    for key, items in want.items():
+        n, mean_p, rate = got[key]
+        assert n == len(items)
+        assert mean_p == pytest.approx(sum(p for p, _ in items) / len(items))
+        assert rate == pytest.approx(sum(h for _, h in items) / len(items))
