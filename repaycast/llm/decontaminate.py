@@ -288,6 +288,11 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         "contaminated", (hit > 0) & (20 * hit >= words)))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Keep the documents that are not contaminated, with all their columns."""
+    return mark_contamination(docs, items, window).where("NOT contamination.contaminated").select(*docs.columns)
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark overlap of every document of the corpus."""
     marked = mark_contamination(read_corpus(spark, data_dir, "documents").select("doc_id", "text"),

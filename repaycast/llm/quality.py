@@ -213,6 +213,15 @@ def quality_model(features: DataFrame, labels: DataFrame) -> AdditiveModel:
     return learn_quality(features, labels.where(~held_out(F.col("doc_id"))))
 
 
+def drop_poor_texts(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED_SCORE) -> DataFrame:
+    """Keep the documents whose score is at least ``accepted``, with all their columns.
+
+    The model learns from ``labels`` of these documents. They are measured twice, which costs less than moving texts.
+    """
+    features = stored(docs.select("doc_id", text_features(F.col("text")).alias("features")), "quality-features")
+    return docs.where(quality_score(text_features(F.col("text")), quality_model(features, labels)) >= accepted)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document of the corpus. Empty texts are scored like others."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", text_features(F.col("text")).alias("features"))

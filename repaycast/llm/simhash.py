@@ -139,11 +139,13 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """Give each document the smallest ``doc_id`` that links of at most ``max_bits`` differing bits lead to.
 
-    Returns one row per input row: ``doc_id``, ``print`` (signed 64-bit SimHash) and ``component_id``. Null and blank
+    Returns one row per input row: ``doc_id``, ``text_hash`` (XXH64 of the text, which tells apart rows that share an
+    id), ``print`` (signed 64-bit SimHash) and ``component_id``. Null and blank
     texts have fingerprint zero and link like any other. Rows without a ``doc_id`` take part in links, but never give
     a group its id; a group without any id has a null ``component_id``. Other columns are ignored.
     """
-    marked = stored(docs.select("doc_id", fingerprints(F.col("text"), words).alias("print")), "simhash-prints")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    marked = stored(docs.select("doc_id", text_hash, fingerprints(F.col("text"), words).alias("print")), "simhash-prints")
     prints = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("weight")),
                     "simhash-distinct")
     members = connected_components(near_links(prints.select("print"), max_bits))
@@ -154,6 +156,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     return lookup_skewed(marked, table, "print")
 
 
+def keep_one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Drop near duplicates: of each group the document with the smallest id stays, with all its columns.
+
+    Rows that share an id are one document, and one of them stays. Rows without an id all stay.
+    """
+    groups = stored(near_duplicate_groups(docs, words, max_bits), "simhash-members").where("doc_id IS NOT NULL")
+    spare = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = docs.join(spare.distinct(), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document of the corpus."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"), words=4, max_bits=4)
