@@ -57,11 +57,11 @@ def behavior_day_rollup(events: DataFrame, groups=TYPE_GROUPS) -> DataFrame:
     Columns: ``n`` events, ``burst`` (most events sharing one second),
     ``dawn_n`` events from 01:00 to 07:59, and over the day's dawn hour cells
     ``cells`` (count), ``cell_sum``, ``cell_sq`` (sum of squares) and
-    ``cell_max``. Events of types outside ``groups`` are ignored.
+    ``cell_max``. Events of types outside ``groups`` form a group of their own:
+    no statistic covers them, but they make a day and a month active.
     """
     ev = (events
-          .select("user_id", "behavior_time", _type_group(groups).alias("g"))
-          .where(F.col("g").isNotNull())
+          .select("user_id", "behavior_time", F.coalesce(_type_group(groups), F.lit("other")).alias("g"))
           .withColumn("day", F.to_date("behavior_time"))
           .repartition("user_id", "day"))
     per_second = ev.groupBy("user_id", "day", "g", "behavior_time").agg(F.count(F.lit(1)).alias("c"))
@@ -84,7 +84,7 @@ def rank_active_months(days: DataFrame) -> DataFrame:
     """Add ``month_rank``: the user's active months numbered from 0, newest first.
 
     Months are ranked over all type groups together. Each user contributes at
-    most two rows per calendar day here, so the per-user window stays small.
+    most three rows per calendar day here, so the per-user window stays small.
     """
     by_user = Window.partitionBy("user_id").orderBy(F.col("month").desc())
     in_order = Window.partitionBy("user_id").orderBy("month", "day", "g")

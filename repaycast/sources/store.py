@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOG = "_commits"
+_LOG_SCHEMA = "version string, path string, tag string"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,6 +55,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. Raises when the storage cannot tell."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 class VersionedTable:
     """A table whose versions are immutable folders named in a commit log.
 
@@ -80,10 +87,9 @@ class VersionedTable:
 
     def latest_entry(self):
         """The newest commit-log row, or None before the first commit."""
-        try:
-            log = self.spark.read.parquet(self._log_path())
-        except Exception:  # no commit yet: the log folder does not exist
+        if not path_exists(self.spark, self._log_path()):
             return None
+        log = self.spark.read.schema(_LOG_SCHEMA + ", format string").parquet(self._log_path())
         return log.orderBy(F.col("version").desc()).limit(1).first()
 
     def current(self) -> DataFrame | None:
@@ -113,10 +119,9 @@ class PartitionedVersionedTable:
         return f"{self.root}/{_LOG}"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._log_path())
-        except Exception:  # no commit yet: the log folder does not exist
+        if not path_exists(self.spark, self._log_path()):
             return None
+        return self.spark.read.schema(_LOG_SCHEMA + ", part string").parquet(self._log_path())
 
     def latest_tag(self) -> str | None:
         """The tag of the newest commit, or None before the first commit."""

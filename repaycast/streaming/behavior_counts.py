@@ -1,15 +1,14 @@
 """Per-borrower daily event counts maintained from the app event log read as a stream.
 
-Rows arrive in storage order and can be up to ten days late. A watermark of
-``lateness`` bounds the aggregation state: a (user, day, type) count stays
-open until the watermark passes the end of its day, so late rows within the
-bound still count and older state is dropped. Each micro-batch emits the
-counts it changed, and a foreachBatch sink upserts them into a keyed table
-stored month by month: only the months a batch touches are rewritten, as new
-immutable versions, so a batch costs work in proportion to its own rows and
-the months they fall in, not to the whole history. Progress lives in the checkpoint folder, so a restart after
-a stop resumes from the last committed batch: nothing is lost, and a replayed
-batch only rewrites the same counts, so nothing is counted twice.
+Each batch of files is counted on its own and its counts are added to a keyed
+table, so rows may arrive in any order and however late. The table is stored
+month by month: a batch rewrites only the months it touches, as new immutable
+versions. Every version names the batch it includes, so a batch that is
+replayed after a stop is not added twice.
+
+Files are expected to stay as they are once written. If one that was already
+read has changed or gone, its old counts cannot be taken back: the count then
+starts over in fresh folders.
 """
 
 from __future__ import annotations
@@ -18,35 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repaycast.functions.dates import month_index
-from repaycast.sources.store import PartitionedVersionedTable
+from repaycast.sources.store import PartitionedVersionedTable, VersionedTable, new_run_id
 
 KEYS = ["user_id", "event_date", "behavior_type"]
 MONTH = "event_month"
 COUNTS_SCHEMA = "user_id BIGINT, event_date DATE, behavior_type INT, events BIGINT"
 
 
-def event_instant(ntz_col: str) -> F.Column:
-    """The wall-clock time of a TIMESTAMP_NTZ column as an instant, read as UTC whatever the session zone."""
-    c = F.col(ntz_col)
-    seconds = (F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
-    return F.timestamp_seconds(seconds)
-
-
-def daily_counts(events: DataFrame, lateness: str = "11 days") -> DataFrame:
-    """Streaming (or batch) counts per user, calendar day and behaviour type."""
-    timed = events.withColumn("_at", event_instant("behavior_time")).withWatermark("_at", lateness)
-    counts = timed.groupBy("user_id", F.window("_at", "1 day").alias("_day"), "behavior_type").agg(
+def daily_counts(events: DataFrame) -> DataFrame:
+    """Counts per user, calendar day and behaviour type."""
+    return events.groupBy("user_id", F.to_date("behavior_time").alias("event_date"), "behavior_type").agg(
         F.count(F.lit(1)).alias("events"))
-    day = F.date_from_unix_date((F.unix_seconds(F.col("_day.start")) / 86400).cast("int"))
-    return counts.select("user_id", day.alias("event_date"), "behavior_type", "events")
 
 
 class CountsSink:
-    """foreachBatch sink: upsert a batch of updated counts into a month-partitioned versioned table.
+    """foreachBatch sink: add the counts of a batch of events to a month-partitioned versioned table.
 
-    For each month in the batch, the stored rows of that month lose the keys the
-    batch updates and gain the batch's rows. Batch ids already committed are
-    skipped, which makes replays after a restart harmless.
+    Batch ids already committed are skipped, which makes replays after a restart harmless.
     """
 
     def __init__(self, table: PartitionedVersionedTable):
@@ -59,20 +46,19 @@ class CountsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
             return
-        batch = batch.withColumn(MONTH, month_index("event_date")).persist()
+        added = daily_counts(batch).withColumn(MONTH, month_index("event_date")).persist()
         try:
             # Distinct months of one batch: bounded by the calendar.
-            months = sorted(str(r[0]) for r in batch.select(MONTH).distinct().collect())
+            months = sorted(str(r[0]) for r in added.select(MONTH).distinct().collect())
             stored = self.table.read(months)
-            if stored is None:
-                merged = batch
+            if stored is not None:
+                both = stored.withColumn(MONTH, month_index("event_date")).unionByName(added)
+                merged = both.groupBy(*KEYS, MONTH).agg(F.sum("events").alias("events"))
             else:
-                kept = stored.withColumn(MONTH, month_index("event_date")).join(
-                    batch.select(*KEYS), KEYS, "left_anti")
-                merged = kept.unionByName(batch)
+                merged = added
             self.table.commit(merged, months, tag=str(batch_id))
         finally:
-            batch.unpersist()
+            added.unpersist()
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -86,20 +72,38 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return f"{parent}/{name[:-1]}[{name[-1]}]"
 
 
+def current_generation(spark: SparkSession, source: str, files: VersionedTable) -> str:
+    """The name of the folders that hold the count of the files now under ``source``.
+
+    ``files`` remembers the files seen so far, with size and time of change.
+    A new name is given when one of them is no longer as it was.
+    """
+    now = (spark.read.parquet(source).select("_metadata.file_path", "_metadata.file_size",
+                                             "_metadata.file_modification_time").distinct())
+    entry, seen = files.latest_entry(), files.current()
+    if seen is not None and seen.exceptAll(now).isEmpty():
+        generation = entry["tag"]
+    else:
+        generation = new_run_id()
+    files.commit(now, tag=generation)
+    return generation
+
+
 def run_daily_counts(spark: SparkSession, source: str, schema, table_root: str, checkpoint: str,
-                     files_per_trigger: int = 1, lateness: str = "11 days") -> DataFrame:
+                     batch_bytes: int = 16 << 30) -> DataFrame:
     """Process every file now available under ``source`` and return the maintained table.
 
     ``source`` is a Parquet file or folder; new files added there are picked up
-    by the next run, which resumes from ``checkpoint``.
+    by the next run, which resumes from ``checkpoint``. A batch takes files of
+    about ``batch_bytes`` together.
     """
-    events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    generation = current_generation(spark, source, VersionedTable(spark, f"{table_root}/files"))
+    events = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
               .parquet(stream_source_path(spark, source)))
-    table = PartitionedVersionedTable(spark, table_root, MONTH)
-    query = (daily_counts(events, lateness).writeStream
-             .outputMode("update")
+    table = PartitionedVersionedTable(spark, f"{table_root}/{generation}", MONTH)
+    query = (events.writeStream
              .foreachBatch(CountsSink(table))
-             .option("checkpointLocation", checkpoint)
+             .option("checkpointLocation", f"{checkpoint}/{generation}")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

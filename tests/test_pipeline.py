@@ -125,22 +125,26 @@ def test_stream_restart_picks_up_new_files_once(spark, sf0001):
 
 
 def test_counts_sink_rewrites_only_the_months_a_batch_touches(spark):
-    """Two batches of made-up counts: the second updates one January key and adds a March day."""
+    """Two batches of made-up events: the second adds to one January key and brings a March day."""
     import datetime as dt
 
     from repaycast.sources.store import PartitionedVersionedTable
-    from repaycast.streaming.behavior_counts import COUNTS_SCHEMA, MONTH, CountsSink
+    from repaycast.streaming.behavior_counts import MONTH, CountsSink
 
     home = tempfile.mkdtemp(prefix="sink-")
     table = PartitionedVersionedTable(spark, f"{home}/table", MONTH)
     sink = CountsSink(table)
     jan, feb, mar = dt.date(2018, 1, 31), dt.date(2018, 2, 1), dt.date(2018, 3, 5)
-    sink(spark.createDataFrame([(1, jan, 1, 2), (1, feb, 1, 1), (2, jan, 3, 5)], COUNTS_SCHEMA), 0)
+
+    def events(*keys):
+        rows = spark.createDataFrame(list(keys), "user_id BIGINT, day DATE, behavior_type INT")
+        return rows.select("user_id", F.col("day").cast("timestamp_ntz").alias("behavior_time"), "behavior_type")
+
+    sink(events((1, jan, 1), (1, jan, 1), (1, feb, 1), (2, jan, 3)), 0)
     feb_path = {r.part: r.path for r in spark.read.parquet(f"{home}/table/_commits").collect()}["24218"]
-    # The late row for user 1 on 31 January now carries its full count of 3.
-    sink(spark.createDataFrame([(1, jan, 1, 3), (7, mar, 2, 1)], COUNTS_SCHEMA), 1)
+    sink(events((1, jan, 1), (7, mar, 2)), 1)
     # A replay of batch 1 is skipped.
-    sink(spark.createDataFrame([(1, jan, 1, 99)], COUNTS_SCHEMA), 1)
+    sink(events((1, jan, 1), (7, mar, 2)), 1)
     log = spark.read.parquet(f"{home}/table/_commits").collect()
     assert sorted((r.tag, r.part) for r in log) == [("0", "24217"), ("0", "24218"), ("1", "24217"), ("1", "24219")]
     newest = {}
@@ -148,4 +152,47 @@ def test_counts_sink_rewrites_only_the_months_a_batch_touches(spark):
         newest[r.part] = r.path
     assert newest["24218"] == feb_path
     got = sorted(tuple(r) for r in table.current().select("user_id", "event_date", "behavior_type", "events").collect())
-    assert got == [(1, jan, 1, 3), (1, feb, 1, 1), (2, jan, 3, 5), (7, mar, 2, 1)]
+    assert got == [(1, jan, 1, 3), (1, feb, 1, 1), (2, jan, 3, 1), (7, mar, 2, 1)]
+
+
+def test_stream_counts_files_in_any_order_and_notices_replaced_ones(spark, sf0001):
+    """Newest events first, one file per batch; then a file is replaced by a shorter one."""
+    src, home = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="counts-")
+    schema = RAW_SCHEMAS["user_behavior_logs"]
+    log = spark.read.parquet(f"{sf0001}/user_behavior_logs.parquet").toPandas().sort_values("behavior_time", ascending=False)
+    parts = [log.iloc[i:i + len(log) // 3] for i in range(0, len(log), len(log) // 3)]
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(src, f"part-{i}.parquet"), coerce_timestamps="us", index=False)
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_600_000_000 + i, 1_600_000_000 + i))
+
+    def total():
+        counts = run_daily_counts(spark, src, schema, f"{home}/table", f"{home}/ckpt", batch_bytes=1)
+        return counts.agg(F.sum("events")).first()[0]
+
+    assert total() == sum(map(len, parts)) == len(log)
+    parts[0].iloc[:10].to_parquet(os.path.join(src, "part-0.parquet"), coerce_timestamps="us", index=False)
+    assert total() == len(log) - len(parts[0]) + 10
+
+
+def test_unreadable_commit_log_is_an_error(spark):
+    from repaycast.sources.store import VersionedTable
+    home = tempfile.mkdtemp(prefix="store-")
+    table = VersionedTable(spark, home)
+    assert table.current() is None
+    table.commit(spark.range(3))
+    # A damaged log file, made for the test.
+    with open(os.path.join(home, "_commits", "part-damaged.parquet"), "wb") as damaged:
+        damaged.write(b"not parquet")
+    with pytest.raises(Exception):
+        table.current()
+
+
+def test_other_event_types_keep_users_and_months(spark):
+    """Made-up events: user 1 has only another type, user 2 has it in a month of its own."""
+    import datetime as dt
+
+    from repaycast.operators.features.behavior import behavior_features
+    rows = [(1, dt.datetime(2018, 1, 5), 4), (2, dt.datetime(2018, 1, 5), 1), (2, dt.datetime(2018, 3, 5), 4)]
+    events = spark.createDataFrame(rows, "user_id BIGINT, behavior_time TIMESTAMP_NTZ, behavior_type INT")
+    gaps = {r.user_id: r.max_month_diff for r in behavior_features(events).collect()}
+    assert gaps == {1: 0, 2: 2}

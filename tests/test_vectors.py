@@ -45,7 +45,7 @@ def test_assembled_vectors_hold_logged_numbers(spark, sf0001):
         src = sample[r.listing_id]
         for i, c in enumerate(numeric):
             v = src[c]
-            want = math.log1p(v) if v is not None and v > -1 else 0.0
+            want = 0.0 if v is None else float(v) if c in mp.SIGNED_COLUMNS else math.log1p(v)
             assert math.isclose(r.features[i], want, rel_tol=1e-9, abs_tol=1e-12)
         for j, c in enumerate(DAY_COLUMNS):
             assert r.features[len(numeric) + j] == src[c]
@@ -62,3 +62,12 @@ def test_spec_inputs_have_fixed_widths(spark, sf0001):
     # Every row sets exactly one indicator per category, bucketed number and cross.
     assert all(r.wide.numNonzeros() == n_categories + n_buckets + len(crosses) for r in rows)
     assert all(r.weight > 0 for r in rows)
+
+
+def test_overdue_borrowers_keep_their_negative_means(spark, sf001):
+    table = mp.model_table(spark, sf001)
+    want = {r.listing_id: r.prepay_days_mean for r in table.where("prepay_days_mean < 0").limit(5).collect()}
+    assert want
+    place = [c for c in mp.numeric_features() if c not in DAY_COLUMNS].index("prepay_days_mean")
+    rows = mp.assemble_vectors(spark, sf001).where(F.col("listing_id").isin(list(want))).collect()
+    assert {r.listing_id: r.features[place] for r in rows} == want
