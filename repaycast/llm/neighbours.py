@@ -48,30 +48,48 @@ class CollisionIndex:
         self.directions = rng.standard_normal((vectors.shape[1] + 1, settings.lines))
         lift = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         projected = np.column_stack([vectors, lift]) @ self.directions
-        self.order = np.argsort(projected, axis=0).T.copy()
-        self.sorted = np.take_along_axis(projected, self.order.T, axis=0).T.copy()
-        self.step = self.longest * 0.5
+        count, lines = projected.shape
+        order = np.argsort(projected, axis=0, kind="stable")
+        # The sorted lines stand one behind another, far enough apart to be searched as one.
+        self.apart = 8 * (float(np.abs(projected).max()) + longest)
+        self.line_starts = np.arange(lines) * self.apart
+        self.places = (np.take_along_axis(projected, order, axis=0).T + self.line_starts[:, None]).ravel()
+        # Where each vector stands on each line.
+        self.ranks = np.empty((lines, count), np.uint16 if count < 1 << 16 else np.uint32)
+        np.put_along_axis(self.ranks, order.T, np.arange(count, dtype=self.ranks.dtype)[None, :], axis=1)
+        self.level = 0
+
+    def collisions(self, centre: np.ndarray, level: int) -> np.ndarray:
+        """On how many lines each vector lies in the query's window of a level."""
+        width = min(self.longest * 0.5 * 1.15**level, self.apart / 4)
+        count = self.ranks.shape[1]
+        limits = np.concatenate([centre - width, centre + width]).reshape(2, -1) + self.line_starts
+        low, high = self.places.searchsorted(limits) - np.arange(len(centre)) * count
+        # Ranks below the window wrap around to large numbers.
+        inside = (self.ranks - low.astype(self.ranks.dtype)[:, None]) < (high - low).astype(self.ranks.dtype)[:, None]
+        return inside.view(np.uint8).sum(0, dtype=np.uint8 if len(centre) < 256 else np.int64)
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Vectors that collide with the query on enough lines, in the narrowest windows that give enough of them."""
-        count = self.order.shape[1]
-        settings = self.settings
+        count, settings = self.ranks.shape[1], self.settings
+        # A query's own length does not change its neighbours; at this length it is nearest to them. Windows cover
+        # the whole line in the end, so every query finds enough.
         centre = (query * (self.longest / np.sqrt((query**2).sum()))) @ self.directions[:-1]
-        collisions = np.zeros(count, np.int64)
-        low = np.array([line.searchsorted(c) for line, c in zip(self.sorted, centre)])
-        high, width = low.copy(), self.step
+        centre = np.clip(centre, -self.apart / 8, self.apart / 8)
         enough = min(count, max(20 * wanted, int(settings.compared * count)))
-        while True:
-            added = []
-            for line, (values, order) in enumerate(zip(self.sorted, self.order)):
-                wider_low, wider_high = values.searchsorted((centre[line] - width, centre[line] + width))
-                added += order[wider_low:low[line]], order[high[line]:wider_high]
-                low[line], high[line] = wider_low, wider_high
-            collisions += np.bincount(np.concatenate(added), minlength=count)
-            found = np.flatnonzero(collisions >= settings.threshold * settings.lines)
-            if len(found) >= enough:
-                return found
-            width *= 1.15
+
+        def qualified(level: int) -> np.ndarray:
+            return np.flatnonzero(self.collisions(centre, level) >= settings.threshold * settings.lines)
+
+        # Wider windows never lose a vector, so the search may start where the last one ended.
+        found = qualified(self.level)
+        while len(found) < enough and self.level < 60:
+            self.level += 1
+            found = qualified(self.level)
+        while self.level > 0 and len(narrower := qualified(self.level - 1)) >= enough:
+            self.level -= 1
+            found = narrower
+        return found
 
 
 def _search(settings: SearchSettings, neighbours: int, longest: float):
@@ -82,15 +100,18 @@ def _search(settings: SearchSettings, neighbours: int, longest: float):
         if len(vectors) and len(queries):
             ids = vectors["vec_id"].to_numpy(np.int64)
             matrix = np.array(vectors["vector"].tolist(), float)
+            single = matrix.astype(np.float32)
             index = CollisionIndex(matrix, longest, settings)
             for query_id, query in zip(queries["vec_id"], queries["vector"]):
                 query = np.asarray(query, float)
                 near = index.candidates(query, neighbours + 1)
                 near = near[ids[near] != query_id]
-                scores = (matrix[near] * query).sum(1)
                 if len(near) > neighbours:
-                    at_least = np.partition(scores, -neighbours)[-neighbours]
-                    near, scores = near[scores >= at_least], scores[scores >= at_least]
+                    # Single precision settles all but the closest, whose scores differ by less than its error.
+                    rough = single.take(near, axis=0) @ query.astype(np.float32)
+                    error = 1e-6 * len(query) * longest * np.sqrt((query**2).sum())
+                    near = near[rough >= np.partition(rough, -neighbours)[-neighbours] - error]
+                scores = (matrix[near] * query).sum(1)
                 best = np.lexsort((ids[near], -scores))[:neighbours]
                 parts.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near[best]], "score": scores[best]}))
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
