@@ -8,6 +8,7 @@ from repaycast.llm.neighbours import SearchSettings, nearest
 def test_recall_and_scores(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
+    vectors[20] *= 20 / np.sqrt((vectors[20]**2).sum())
     vectors[700:760] = vectors[20]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     rows = nearest(table, table.where("vec_id % 20 = 0"), 10, SearchSettings(shard=400, block=40)).collect()
