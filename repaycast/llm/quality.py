@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from repaycast.llm.common import fold_of, read_corpus, stored
 
-#: At most this many labelled rows, chosen by a hash of their id, train the model on the driver.
+#: About this many labelled rows at most, chosen by a hash of their id, train the model on the driver.
 TRAINING_ROWS = 100_000
 ACCEPTED_SCORE = 0.3
 
@@ -181,12 +181,14 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int =
 def learn_quality(features: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AdditiveModel:
     """Fit the model on labelled rows: ``features`` has ``doc_id`` and ``features``, ``labels`` has ``quality``.
 
-    Rows without a label or id teach nothing. More than ``rows`` labelled rows are reduced to those with the smallest
-    hash of their id.
+    Rows without a label or id teach nothing. Of more than ``rows`` labelled rows, about ``rows`` are chosen by a hash
+    of their id.
     """
-    known = (features.select("doc_id", "features")
-             .join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toPandas())
+    known = stored(features.select("doc_id", "features")
+                   .join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id"), "quality-labelled")
+    share = min(1.0, rows / max(1, known.count()))
+    chosen = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 <= share
+    known = known.where(chosen).orderBy("doc_id").toPandas()
     values = np.array(known["features"].tolist(), float).reshape(len(known), len(FEATURES))
     return fit(values, (known["quality"].to_numpy() > 0).astype(float))
 
