@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repaycast.operators.asof import as_of_key, known_by
 from repaycast.operators.features import behavior, listing, profile, repay, tags
 from repaycast.operators.labels import loan_labels
 from repaycast.schemas import EVAL_MONTHS
@@ -97,13 +98,50 @@ def build_model_table(tables: dict[str, DataFrame], eval_months=EVAL_MONTHS, cut
         listing.listing_features(tables["listing_info"]),
         tags.tag_features(tables["user_taglist"]),
     ]
-    joined = loans
-    for fam in families:
-        joined = joined.join(fam, "user_id", "left")
+    for family in families:
+        loans = loans.join(family, "user_id", "left")
+    return _finished(loans)
+
+
+def _finished(joined: DataFrame) -> DataFrame:
     table = joined.select(*model_columns(), *SIDE_COLUMNS)
     return fill_missing(table, exclude=["label"] + SIDE_COLUMNS)
 
 
+def repay_features_as_of(logs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Repayment habits per (borrower, start day) over instalments due before that day."""
+    groups = known_by(repay.instalment_groups(logs, by=("due_date",)), starts, "due_date")
+    return repay.repay_features_of(groups.groupBy("user_id", "d", "due_amt", "first").agg(F.sum("n").alias("n")))
+
+
+def behavior_features_as_of(events: DataFrame, starts: DataFrame) -> DataFrame:
+    """App behaviour per (borrower, start day) over events before that day."""
+    return behavior.behavior_features_of(known_by(behavior.behavior_day_rollup(events), starts, "day"))
+
+
+def build_model_table_as_of(tables: dict[str, DataFrame], eval_months=EVAL_MONTHS) -> DataFrame:
+    """The table of :func:`build_model_table` with every feature computed from what was known when the loan started.
+
+    Instalments and app events count when dated before the start day; profile versions, tag snapshots and loans
+    also when dated on it, so a loan belongs to its own history.
+    """
+    loans = loan_labels(tables["loan_train"], tables["loan_test"], eval_months)
+    starts = loans.select("user_id", "auditing_date").distinct()
+    profiles = tables["user_info"].distinct()
+    families = [
+        repay_features_as_of(tables["user_repay_logs"], starts),
+        behavior_features_as_of(tables["user_behavior_logs"], starts),
+        profile.profile_features(known_by(profiles, starts, "insertdate", same_day=True)),
+        listing.listing_features_of(
+            known_by(listing.listing_day_rollup(tables["listing_info"]), starts, "auditing_date", same_day=True)),
+        tags.tag_features(known_by(tables["user_taglist"], starts, "insertdate", same_day=True)),
+    ]
+    joined = loans.withColumn("_known", as_of_key("user_id", "auditing_date"))
+    for family in families:
+        joined = joined.join(family.withColumnRenamed("user_id", "_known"), "_known", "left")
+    return _finished(joined)
+
+
 def model_schema(table: DataFrame, labelled: bool = True):
     """Schema of the exported model file: the model columns in order (without label for test files)."""
     from pyspark.sql import types as T

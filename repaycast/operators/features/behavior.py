@@ -232,8 +232,12 @@ def behavior_features(events: DataFrame, horizons=MONTH_HORIZONS, groups=TYPE_GR
 
     Columns are sorted by name, the order of the model table.
     """
-    ranked = rank_active_months(behavior_day_rollup(events, groups))
-    per_user = slice_aggregates(ranked, horizons, groups)
+    return behavior_features_of(behavior_day_rollup(events, groups), horizons, groups)
+
+
+def behavior_features_of(days: DataFrame, horizons=MONTH_HORIZONS, groups=TYPE_GROUPS) -> DataFrame:
+    """The behaviour family from the rows of :func:`behavior_day_rollup`."""
+    per_user = slice_aggregates(rank_active_months(days), horizons, groups)
     stats = activity_stats_from(per_user, horizons, groups) + dawn_stats_from(per_user, horizons, groups)
     wide = per_user.select("user_id", *stats, *gap_stats_from(per_user))
     names = sorted(activity_columns(horizons, groups) + dawn_columns(horizons, groups))

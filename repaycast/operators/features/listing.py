@@ -37,8 +37,6 @@ def listing_day_rollup(listings: DataFrame) -> DataFrame:
     """Per (user, audit day): loan count and sums, minima and maxima of term, rate, principal, interest.
 
     Interest per period is ``principal * rate / term``, in decimal arithmetic.
-    Each day also carries its age (days before the user's latest loan) and the
-    month it falls in.
     """
     loans = listings.select(
         "user_id", "auditing_date", "term", "principal",
@@ -46,7 +44,7 @@ def listing_day_rollup(listings: DataFrame) -> DataFrame:
         (F.col("principal").cast("decimal(19,0)") * F.col("rate").cast(_RATE) / F.col("term").cast("decimal(10,0)"))
         .cast(_MONEY).alias("interest"),
     )
-    days = loans.groupBy("user_id", "auditing_date").agg(
+    return loans.groupBy("user_id", "auditing_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("term").alias("term_sum"), F.min("term").alias("term_min"), F.max("term").alias("term_max"),
         F.sum("rate").alias("rate_sum"), F.min("rate").alias("rate_min"), F.max("rate").alias("rate_max"),
@@ -55,11 +53,6 @@ def listing_day_rollup(listings: DataFrame) -> DataFrame:
         F.sum("interest").alias("interest_sum"), F.min("interest").alias("interest_min"),
         F.max("interest").alias("interest_max"),
     )
-    by_user = Window.partitionBy("user_id")
-    return days.withColumns({
-        "age": F.datediff(F.max("auditing_date").over(by_user), F.col("auditing_date")),
-        "month": month_index("auditing_date"),
-    })
 
 
 def _round2(c):
@@ -76,7 +69,15 @@ def listing_features(listings: DataFrame, horizons=HORIZONS, all_horizons: bool
     (the 12m columns need a span over 180 days, 24m over 360) unless
     ``all_horizons`` is set.
     """
-    days = listing_day_rollup(listings)
+    return listing_features_of(listing_day_rollup(listings), horizons, all_horizons)
+
+
+def listing_features_of(days: DataFrame, horizons=HORIZONS, all_horizons: bool = False) -> DataFrame:
+    """The loan-history family from the rows of :func:`listing_day_rollup`."""
+    days = days.withColumns({
+        "age": F.datediff(F.max("auditing_date").over(Window.partitionBy("user_id")), F.col("auditing_date")),
+        "month": month_index("auditing_date"),
+    })
     by_month = Window.partitionBy("user_id", "month")
     days = days.select("*", *[
         F.sum(F.when(F.col("age") <= limit, F.col("n")).otherwise(0)).over(by_month).alias(f"month_n_{h}")

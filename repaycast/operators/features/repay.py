@@ -37,8 +37,8 @@ def _dbl(c):
     return c.cast("double")
 
 
-def instalment_groups(logs: DataFrame, cap: int = PREPAY_CAP) -> DataFrame:
-    """Instalments reduced to counts per (user, d, due_amt, first instalment or not).
+def instalment_groups(logs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Instalments reduced to counts per (user, d, due_amt, first instalment or not) and the columns ``by``.
 
     Every repayment-habit statistic is a function of these groups, so the raw
     log is shuffled once, after map-side partial aggregation, and a borrower
@@ -46,9 +46,8 @@ def instalment_groups(logs: DataFrame, cap: int = PREPAY_CAP) -> DataFrame:
     rather than one row per instalment.
     """
     d = prepay_days("due_date", "repay_date")
-    rows = logs.select("user_id", "due_amt", d.alias("d"), (F.col("order_id") == 1).alias("first"))
-    groups = rows.groupBy("user_id", "d", "due_amt", "first").agg(F.count(F.lit(1)).alias("n"))
-    return groups.withColumn("c", capped("d", cap))
+    rows = logs.select("user_id", *by, "due_amt", d.alias("d"), (F.col("order_id") == 1).alias("first"))
+    return rows.groupBy("user_id", *by, "d", "due_amt", "first").agg(F.count(F.lit(1)).alias("n"))
 
 
 def value_shares(groups: DataFrame) -> DataFrame:
@@ -67,8 +66,15 @@ def value_shares(groups: DataFrame) -> DataFrame:
     )
 
 
-def repay_features(logs: DataFrame, cap: int = PREPAY_CAP, families=("status", "periods", "days", "weighted",
-                                                                       "amounts", "first")) -> DataFrame:
+FAMILIES = ("status", "periods", "days", "weighted", "amounts", "first")
+
+
+def repay_features(logs: DataFrame, cap: int = PREPAY_CAP, families=FAMILIES) -> DataFrame:
+    """The repayment-habit family of every borrower in the instalment log; see :func:`repay_features_of`."""
+    return repay_features_of(instalment_groups(logs), cap, families)
+
+
+def repay_features_of(groups: DataFrame, cap: int = PREPAY_CAP, families=FAMILIES) -> DataFrame:
     """The repayment-habit family (27 columns), or a subset of its groups.
 
     Groups: ``status`` (counts and shares early / on time / overdue),
@@ -79,7 +85,7 @@ def repay_features(logs: DataFrame, cap: int = PREPAY_CAP, families=("status", "
     value; missing statistics become 0 where the family defines one. Means are
     count-weighted sums over the instalment groups, divided once at the end.
     """
-    groups = instalment_groups(logs, cap)
+    groups = groups.withColumn("c", capped("d", cap))
     shares = value_shares(groups)
     g = groups.join(shares, ["user_id", "c"])
     n, d, c, amt = F.col("n"), F.col("d"), F.col("c"), F.col("due_amt")

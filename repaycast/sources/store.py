@@ -55,6 +55,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder of ``job`` and read it back.
+
+    Like :func:`cut_lineage`, but later steps read only the columns and rows they need.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. Raises when the storage cannot tell."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
