@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repaycast.functions.dates import amount_band, month_text, month_text_start
+from repaycast.functions.repay import repay_label
 from repaycast.operators import profiling
 from repaycast.operators.features.repay import repay_features
+from repaycast.operators.features.tags import user_tags_long
 from repaycast.plans.loans import outcome_cohorts
 from repaycast.schemas import USER_TABLES
 from repaycast.sources.tables import load_tables, read_table
@@ -55,6 +57,23 @@ def overdue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("overdue_share", F.col("overdue") / F.col("loans"))
 
 
+def tag_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: its borrowers, their labelled loans, how many were overdue, and the overdue share against all loans.
+
+    Loans are counted per borrower before they meet the tags, so the join has one row per borrower and tag.
+    """
+    t = load_tables(spark, data_dir, "loan_train", "user_taglist")
+    outcomes = t["loan_train"].select("user_id", (repay_label("due_date", "repay_date") == 0).cast("long").alias("overdue"))
+    per_user = outcomes.groupBy("user_id").agg(F.count(F.lit(1)).alias("loans"), F.sum("overdue").alias("overdue"))
+    per_tag = user_tags_long(t["user_taglist"]).join(per_user, "user_id", "left").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("borrowers"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"),
+        F.coalesce(F.sum("overdue"), F.lit(0)).alias("overdue_loans"))
+    share = F.try_divide(F.col("overdue_loans").cast("double"), F.col("loans"))
+    overall = outcomes.agg(F.avg("overdue")).scalar()
+    return per_tag.withColumn("overdue_share", share).withColumn("lift", F.try_divide(F.col("overdue_share"), overall))
+
+
 def user_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: rows, distinct borrowers and borrowers on more than one row."""
     parts = [profiling.key_cardinality(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
@@ -221,3 +240,16 @@ x AS (SELECT max(c)::DOUBLE AS x FROM r GROUP BY user_id)
 SELECT 'prepay_days_max' AS feature_name, quantile_cont(x, 1.0) AS percentile,
   max(CASE WHEN x > -1 THEN ln(1 + x) END) AS max_log1p FROM x
 """
+
+TAG_OUTCOME_REPORT_SQL = """
+WITH tags AS (SELECT DISTINCT user_id, tag FROM (SELECT user_id, unnest(string_split(taglist, '|')) AS tag FROM user_taglist)
+              WHERE tag <> ''),
+loans AS (SELECT user_id, repay_date IS NULL OR repay_date > due_date AS overdue FROM loan_train),
+counts AS (SELECT user_id, count(*) AS n, count(*) FILTER (WHERE overdue) AS late FROM loans GROUP BY user_id),
+per_tag AS (SELECT tag, count(*) AS borrowers, CAST(coalesce(sum(n), 0) AS BIGINT) AS loans,
+              CAST(coalesce(sum(late), 0) AS BIGINT) AS overdue_loans
+            FROM tags LEFT JOIN counts USING (user_id) GROUP BY tag)
+SELECT *, overdue_loans / nullif(loans, 0) AS overdue_share,
+  overdue_loans / nullif(loans, 0) / nullif((SELECT avg(CAST(overdue AS INT)) FROM loans), 0) AS lift
+FROM per_tag
+"""
