@@ -20,16 +20,17 @@ OPEN_KINDS = {
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f]{32,}",
 }
-#: Parts that count only near a part that completes them.
+#: Parts that count only near a part that completes them. They have any length; runs that give nothing back keep the
+#: search linear.
 PART_KINDS = {
-    "opaque": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]{0,40}[0-9])(?=[0-9a-z+/]{0,40}[A-Z])(?=[0-9A-Z+/]{0,40}[a-z])"
-              r"[A-Za-z0-9+/]{24,88}={0,2}(?![A-Za-z0-9+/=_-])",
-    "login": r"(?i:\b(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?|access_?key_?id))"
-             r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.+-]{3,64}""",
-    "endpoint": r"(?i:\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://)[A-Za-z0-9._~:@/?&=%-]{4,200}",
+    "opaque": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]*+[0-9])(?=[0-9a-z+/]*+[A-Z])(?=[0-9A-Z+/]*+[a-z])"
+              r"[A-Za-z0-9+/]{24,}+={0,2}(?![A-Za-z0-9+/=_-])",
+    "login": r"(?i:(?<![A-Za-z0-9])(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?|access_?key_?id))"
+             r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.+-]{3,}+""",
+    "endpoint": r"(?i:\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp|s3)://)[A-Za-z0-9._~:@/?&=%+-]{4,}+",
 }
 KINDS = (*OPEN_KINDS, *PART_KINDS)
-#: Parts complete each other if their starts lie within this many characters.
+#: Parts complete each other if at most this many characters lie between them.
 SCOPE = 400
 
 
@@ -52,8 +53,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     code points, ends exclusive; matches of one kind do not overlap, those of different kinds may. A null text counts
     as empty. Other columns are ignored.
 
-    The text is read once, in place; only matches are shuffled, by document. Parts are joined by a moving range over
-    their places, so no pairs are formed however many parts a passage holds.
+    The text is read once, in place; only matches are shuffled, by document. Each part is compared with the
+    nearest ones before and behind it, so no pairs are formed however many parts a passage holds.
     """
     text = F.coalesce("text", F.lit(""))
     every = F.flatten(F.array(*[_matches(text, p, k) for k, p in (OPEN_KINDS | PART_KINDS).items()]))
@@ -65,10 +66,14 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     in_order = Window.partitionBy("row", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = (rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(in_order))
               .withColumn("start", F.col("end") - F.col("size")).where("kind IS NULL OR counts"))
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
+    before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    # A long part can reach further than a later one, so the furthest end counts.
+    near = lambda part: F.coalesce(F.max(F.when(part, F.col("end"))).over(before) >= F.col("start") - scope, F.lit(False)) | (
+        F.coalesce(F.min(F.when(part, F.col("start"))).over(behind) <= F.col("end") + scope, F.lit(False)))
     secret = F.col("kind") == "opaque"
     other = F.col("kind").isin("access", "login", "endpoint")
-    linked = (placed.withColumn("near_secret", F.max(secret).over(near)).withColumn("near_other", F.max(other).over(near))
+    linked = (placed.withColumn("near_secret", near(secret)).withColumn("near_other", near(other))
               .withColumn("kept", F.when(secret, F.col("near_other"))
                           .when(F.col("kind").isin("login", "endpoint"), F.col("near_secret"))
                           .otherwise(F.col("kind").isNotNull())))
