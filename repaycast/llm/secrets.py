@@ -2,8 +2,8 @@
 
 Some secrets show themselves: assignments to telling names, access keys, long hexadecimal strings. A random-looking
 string alone does not. It is reported only if the passage around it also holds a part that completes it: an access
-identifier, a login name or the address of a service; these parts are then reported too. Everything is built from
-Spark's own functions.
+identifier, a login name or the address of a service. Login names and addresses are reported near such a string or an
+assigned secret. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -71,10 +71,11 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     # A long part can reach further than a later one, so the furthest end counts.
     near = lambda part: F.coalesce(F.max(F.when(part, F.col("end"))).over(before) >= F.col("start") - scope, F.lit(False)) | (
         F.coalesce(F.min(F.when(part, F.col("start"))).over(behind) <= F.col("end") + scope, F.lit(False)))
-    secret = F.col("kind") == "opaque"
+    opaque = F.col("kind") == "opaque"
+    secret = F.col("kind").isin("assign", "opaque")
     other = F.col("kind").isin("access", "login", "endpoint")
     linked = (placed.withColumn("near_secret", near(secret)).withColumn("near_other", near(other))
-              .withColumn("kept", F.when(secret, F.col("near_other"))
+              .withColumn("kept", F.when(opaque, F.col("near_other"))
                           .when(F.col("kind").isin("login", "endpoint"), F.col("near_secret"))
                           .otherwise(F.col("kind").isNotNull())))
     found = F.collect_list(F.when(F.col("kept"), F.struct("start", "rank", "end", "kind")))
