@@ -46,8 +46,12 @@ _DISGUISES = re.compile(
     r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=" + _SPELLED_DOT + r"))"
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
     r"|(?P<hidden>[\u00AD\u200B-\u200D\u2060\uFEFF]+)", re.IGNORECASE)
-_HINT = re.compile(r"[\[({<]\s*(?:at|@|dot|punkt|punto|point|\.)\s*[\])}>]|[\u00AD\u200B-\u200D\u2060\uFEFF]",
-                   re.IGNORECASE)
+# One of these stands in every text that holds a disguise. In small letters each begins with fixed characters, which are
+# quick to look for.
+_HINTS = [re.compile(hint) for hint in (
+    r"[\[({<]\s*(?:at|@|dot|punkt|punto|point|\.)\s*[\])}>]", r"dot\s", rf"plus\s+(?:{_WORD}|[0-9])",
+    *(rf"{word}[ -](?:{_WORD}|[0-9])" for word in DIGIT_WORDS))]
+_HIDDEN = re.compile(r"[\u00AD\u200B-\u200D\u2060\uFEFF]")
 _DIGIT_WORD = re.compile(rf"{_WORD}|[0-9]+", re.IGNORECASE)
 
 
@@ -106,9 +110,15 @@ def _lookalikes() -> dict[str, str]:
     return table
 
 
-def _spells_digits(lowered: str) -> bool:
-    """Whether two digits stand as words side by side, or a "dot" as a word; most texts are settled by this."""
-    return " dot " in lowered or b"\1\1" in bytes(map(DIGIT_WORDS.__contains__, lowered.replace("-", " ").split()))
+def _may_be_disguised(text: str) -> bool:
+    """Whether the text may hold a disguise; never false if it does."""
+    lowered = text.lower()
+    if not text.isascii():
+        if _HIDDEN.search(text):
+            return True
+        # Patterns that ignore case take these for i and s.
+        lowered = text.replace("\u0130", "i").lower().replace("\u0131", "i").replace("\u017F", "s")
+    return any(hint.search(lowered) for hint in _HINTS)
 
 
 def undisguised(text: str) -> tuple[str, list[int], list[int], list[int]] | None:
@@ -122,7 +132,7 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[int]] | None
         table = _lookalikes()
         for char in set(text) & table.keys():
             swapped = swapped.replace(char, table[char])
-    if swapped is text and not _spells_digits(text.lower()) and not _HINT.search(text):
+    if swapped is text and not _may_be_disguised(text):
         return None
     parts, at, source, ends = [], [], [], []
     length = done = 0

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repaycast.llm.pii import disguised_spans, find_personal_data, plain_spans
+from repaycast.llm.pii import _DISGUISES, disguised_spans, find_personal_data, plain_spans, undisguised
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -34,6 +34,9 @@ def test_open_spans_equal_the_patterns(text):
     ("call plus four four two zero seven nine four six zero nine five eight", "phone",
      "plus four four two zero seven nine four six zero nine five eight"),
     ("é one nine two dot one six eight dot one dot one.", "ip", "one nine two dot one six eight dot one dot one"),
+    ("jane at example\ndot com", "email", "jane at example\ndot com"),
+    ("no 4 one 1 one 1 one 1 one 1 one 1 one 1 one 1 one ok", "card", "4 one 1 one 1 one 1 one 1 one 1 one 1 one 1 one"),
+    ("call plus 4 4 20 7946 0958", "phone", "plus 4 4 20 7946 0958"),
     ("x і@ехample.com y", "email", "і@ехample.com"),
     ("+１ ４１５ ５５５ ２６７１", "phone", "+１ ４１５ ５５５ ２６７１"),
 ])
@@ -41,6 +44,13 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     assert [(text[a:b], k) for a, b, k in disguised_spans(text)] == [(source, kind)]
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from(["one", "ſix", "fİve", "Two", "4", "12", "dot", "at", "plus", "ab", " ", " ", "-", "\n", "\t", "\xa0", "(",
+                                 ")", ".", "@", "\u200b"]), max_size=12).map("".join))
+def test_every_disguise_is_undone(text):
+    assert undisguised(text) is not None or not _DISGUISES.search(text)
+
+
 def test_prose_is_left_alone():
     assert not disguised_spans("look at the thing. One of two, at home, seven nights; plus more (at last) dot.")
 
