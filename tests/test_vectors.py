@@ -7,8 +7,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from repaycast.operators.assemble import DAY_COLUMNS
+from repaycast.operators.spec import encode
 from repaycast.plans import models as mp
 from repaycast.plans import pipeline as pl
+from repaycast.plans.embeddings import with_category_vectors
 
 
 def test_streaks_brute_force(spark, sf0001):
@@ -64,6 +66,18 @@ def test_spec_inputs_have_fixed_widths(spark, sf0001):
     assert all(r.weight > 0 for r in rows)
 
 
+def test_large_categories_reach_the_deep_input(spark):
+    rows = [(i, "train", 32 * (i % 2), ("p01", "p02")[i % 2]) for i in range(40)] + [(40, "test", None, "p01"), (41, "test", None, None)]
+    table = spark.createDataFrame(rows, "listing_id long, set_type string, label int, id_province string")
+    spec = {"id_province": {"type": "hash_bucket", "size": 100}}
+    plain = {r.listing_id: r.deep for r in encode(table, spec, [], ["listing_id"]).collect()}
+    assert plain[0].size == 101 and plain[0] == plain[40] != plain[1]
+    learned = encode(with_category_vectors(table, {"id_province": 100}), spec, [], ["listing_id"],
+                     embeddings={"id_province": "id_province_embedding"})
+    deep = {r.listing_id: r.deep.toArray().tolist() for r in learned.collect()}
+    assert len(deep) == 42 and deep[0] == deep[40] != deep[1] and not any(deep[41])
+
+
 def test_overdue_borrowers_keep_their_negative_means(spark, sf001):
     table = mp.model_table(spark, sf001)
     want = {r.listing_id: r.prepay_days_mean for r in table.where("prepay_days_mean < 0").limit(5).collect()}
