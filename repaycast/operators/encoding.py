@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repaycast.functions.hashing import cross_bucket, md5_bucket
+from repaycast.sources.store import stored_table
 
 
 def _col(c: Column | str) -> Column:
@@ -154,21 +156,18 @@ def tag_counts_long(docs: DataFrame, user_tags: DataFrame, vocabulary: DataFrame
 
 # --- learned tag vectors -----------------------------------------------------
 
-def fit_tag_vectors(tag_lists: DataFrame, width: int, seed: int = 2019, partitions: int | None = None):
-    """Fit one vector per tag with MLlib Word2Vec over the borrowers' tag lists.
+def fit_tag_vectors(user_tags: DataFrame, width: int, seed: int = 2019) -> DataFrame:
+    """One vector per tag (``tag``, ``vector``), such that tags found on the same borrowers have similar vectors.
 
-    Every tag that occurs gets a vector (minCount 1). Returns a DataFrame
-    (tag, vector as array<double>).
+    The borrower-by-tag table (``user_id``, ``tag``) is factorised by alternating least squares; borrowers, tags and
+    their vectors stay distributed. Every tag that occurs gets a vector.
     """
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    spark = tag_lists.sparkSession
-    w2v = Word2Vec(vectorSize=width, minCount=1, seed=seed, inputCol="tag_list", outputCol="_v",
-                   maxSentenceLength=10000,
-                   numPartitions=partitions or max(1, spark.sparkContext.defaultParallelism))
-    model = w2v.fit(tag_lists.select("tag_list"))
-    return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
+    tags, users = level_codes(user_tags, "tag", "_item"), level_codes(user_tags, "user_id", "_user")
+    pairs = stored_table(user_tags.join(tags, "tag").join(users, "user_id").select("_user", "_item", F.lit(1.0).alias("_has")), "tag_pairs")
+    als = ALS(rank=width, maxIter=5, regParam=0.05, implicitPrefs=True, alpha=5.0, seed=seed, userCol="_user", itemCol="_item",
+              ratingCol="_has")
+    factors = als.fit(pairs).itemFactors.select(F.col("id").alias("_item"), F.col("features").cast("array<double>").alias("vector"))
+    return tags.join(factors, "_item").select("tag", "vector")
 
 
 def pool_vectors(user_tags: DataFrame, vectors: DataFrame, width: int) -> DataFrame:

@@ -118,7 +118,7 @@ def pool_tag_embeddings(spark: SparkSession, data_dir: str, seed: int = 2019) ->
     user_tags = lists.select("user_id", F.explode("tag_list").alias("tag"))
     n_tags = user_tags.select("tag").distinct().count()
     width = enc.embedding_width(n_tags)
-    vectors = enc.fit_tag_vectors(lists, width, seed)
+    vectors = enc.fit_tag_vectors(user_tags, width, seed)
     return enc.pool_vectors(user_tags, vectors, width)
 
 

@@ -167,10 +167,15 @@ CROSS_BOUNDARIES = {
 }
 
 
+def cross_buckets() -> dict[str, tuple[Column, int]]:
+    """Hash bucket and number of buckets of each of the 20 crosses, by the names of the crossed columns."""
+    part = lambda c: enc.bucketize(c, CROSS_BOUNDARIES[c]) if c in CROSS_BOUNDARIES else F.col(c)
+    return {cross: (enc.cross([part(c) for c in cross.split("&")], size), size)
+            for size, crosses in CROSSES.items() for cross in crosses}
+
+
 def loan_feature_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash buckets of the 20 feature crosses, one row per loan and cross."""
     table = build_model_table(load_tables(spark, data_dir, *MODEL_INPUTS))
-    part = lambda c: enc.bucketize(c, CROSS_BOUNDARIES[c]) if c in CROSS_BOUNDARIES else F.col(c)
-    buckets = [F.struct(F.lit(cross).alias("cross"), enc.cross([part(c) for c in cross.split("&")], size).alias("bucket"))
-               for size, crosses in CROSSES.items() for cross in crosses]
+    buckets = [F.struct(F.lit(cross).alias("cross"), bucket.alias("bucket")) for cross, (bucket, _) in cross_buckets().items()]
     return table.select("listing_id", "set_type", F.inline(F.array(*buckets)))

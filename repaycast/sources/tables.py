@@ -43,6 +43,14 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def data_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name for the present content of several tables: it changes with the name, size or time of any of their files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(data_dir, name) for name in names]).select("path", "length", "modificationTime"))
+    digest = files.agg(F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat_ws("|", *files.columns))), ";"), 256))
+    return digest.first()[0][:16]
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a comma-separated export with a header; ``\\N`` marks a missing value."""
     return (spark.read

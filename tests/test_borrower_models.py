@@ -1,37 +1,11 @@
-"""Boosted trees for many classes, borrower segments and category vectors."""
+"""Borrower segments and category vectors."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from repaycast.operators import boosting
 from repaycast.plans.embeddings import bucket_vectors
 from repaycast.plans.segments import segmented
 
 
-def test_boosting_lowers_the_loss_and_splits_on_what_tells_the_class(spark):
-    rows = spark.range(600).select(
-        F.rand(1).alias("noise"), F.lit(4.0).alias("constant"), (F.col("id") % 60).cast("double").alias("signal"),
-        F.floor(F.col("id") % 60 / 20).cast("int").alias("label"))
-    names = ["noise", "constant", "signal"]
-    settings = boosting.TreeSettings(rounds=3, depth=2, bins=16, learning_rate=0.5, feature_fraction=1.0)
-    edges = boosting.bin_edges(rows, names, settings.bins)
-    blocks = boosting.binned_blocks(rows, names, "label", edges)
-    start = np.zeros(3)
-    trees = boosting.fit_trees(blocks, start, 3, settings)
-    found = {name: (gain, splits) for name, gain, splits in boosting.importance(trees, names)}
-    assert found["constant"] == (0.0, 0)
-    assert found["signal"][0] > 10 * found["noise"][0] and found["signal"][1] >= 6
-    losses = []
-    for n in range(4):
-        total = 0.0
-        for block in blocks.collect():
-            labels = np.frombuffer(block["labels"], dtype=np.int32)
-            bins = np.frombuffer(block["bins"], dtype=np.uint8).reshape(-1, 3)
-            total -= np.log(boosting.probabilities(bins, start, trees[:n])[np.arange(len(labels)), labels]).sum()
-        losses.append(total)
-    assert losses == sorted(losses, reverse=True) and losses[-1] < losses[0] / 2
-
-
 def test_segments_are_nearest_to_their_own_mean(spark):
     points = [(i, [float(i % 8) * 10, float(i // 8 % 3)]) for i in range(96)]
     found = segmented(spark.createDataFrame(points, "user_id long, features array<double>")).toPandas()

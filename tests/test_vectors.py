@@ -7,10 +7,13 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from repaycast.operators.assemble import DAY_COLUMNS
+from repaycast.operators.cross_fit import with_outcome_vectors
 from repaycast.operators.spec import encode
 from repaycast.plans import models as mp
 from repaycast.plans import pipeline as pl
-from repaycast.plans.embeddings import with_category_vectors
+from repaycast.plans.boosted import numeric_features
+from repaycast.plans.embeddings import CATEGORY_BUCKETS, hashed_columns
+from repaycast.plans.tables import CROSSES
 
 
 def test_streaks_brute_force(spark, sf0001):
@@ -39,7 +42,7 @@ def test_streaks_brute_force(spark, sf0001):
 def test_assembled_vectors_hold_logged_numbers(spark, sf0001):
     vectors = mp.assemble_vectors(spark, sf0001)
     table = mp.model_table(spark, sf0001)
-    numeric = [c for c in mp.numeric_features() if c not in DAY_COLUMNS]
+    numeric = [c for c in numeric_features() if c not in DAY_COLUMNS]
     sample = {r.listing_id: r for r in table.limit(20).collect()}
     rows = vectors.where(F.col("listing_id").isin(list(sample))).collect()
     assert len(rows) == len(sample)
@@ -66,22 +69,37 @@ def test_spec_inputs_have_fixed_widths(spark, sf0001):
     assert all(r.weight > 0 for r in rows)
 
 
-def test_large_categories_reach_the_deep_input(spark):
-    rows = [(i, "train", 32 * (i % 2), ("p01", "p02")[i % 2]) for i in range(40)] + [(40, "test", None, "p01"), (41, "test", None, None)]
-    table = spark.createDataFrame(rows, "listing_id long, set_type string, label int, id_province string")
-    spec = {"id_province": {"type": "hash_bucket", "size": 100}}
-    plain = {r.listing_id: r.deep for r in encode(table, spec, [], ["listing_id"]).collect()}
-    assert plain[0].size == 101 and plain[0] == plain[40] != plain[1]
-    learned = encode(with_category_vectors(table, {"id_province": 100}), spec, [], ["listing_id"],
-                     embeddings={"id_province": "id_province_embedding"})
-    deep = {r.listing_id: r.deep.toArray().tolist() for r in learned.collect()}
-    assert len(deep) == 42 and deep[0] == deep[40] != deep[1] and not any(deep[41])
+def test_every_category_and_cross_is_hashed():
+    crosses = [c.replace("&", "_x_") for names in CROSSES.values() for c in names]
+    assert len(CATEGORY_BUCKETS) == 18 and len(crosses) == 20
+    assert set(hashed_columns()) == {*CATEGORY_BUCKETS, *crosses}
+
+
+def test_outcome_vectors_never_hold_a_loans_own_outcome(spark):
+    # Made-up loans in two large buckets with other outcomes, and one bucket that no training loan has.
+    rows = [(i, "train", 32 * (i % 2), i % 2, None) for i in range(60)] + [(60, "test", None, 0, 3), (61, "test", None, 2, None)]
+    schema = "listing_id long, set_type string, label int, place int, other int"
+    def vectors(rows):
+        found = with_outcome_vectors(spark.createDataFrame(rows, schema), {"place": 10, "other": 4}, 33).collect()
+        return {r.listing_id: r.outcome_vectors for r in found}
+    before = vectors(rows)
+    assert len(before) == 62 and len({len(v) for v in before.values()}) == 1
+    assert before[60][0] > 0.3 > -0.3 > before[1][0] and not any(before[61])
+    changed = vectors([(0, "train", 7, 0, None), *rows[1:]])
+    assert changed[0] == before[0] and changed[60] != before[60]
+
+
+def test_hashed_columns_reach_both_inputs(spark):
+    table = spark.createDataFrame([(1, 0, [0.5, 0.25]), (2, None, [0.0, 0.0])], "listing_id long, b int, v array<double>")
+    found = {r.listing_id: r for r in encode(table, {}, [{"name": "b", "bucket": "b", "size": 3}], ["listing_id"], {"v": "v"}).collect()}
+    assert found[1].wide.toArray().tolist() == [1, 0, 0, 0] and found[2].wide.toArray().tolist() == [0, 0, 0, 1]
+    assert found[1].deep.toArray().tolist() == [0.5, 0.25]
 
 
 def test_overdue_borrowers_keep_their_negative_means(spark, sf001):
     table = mp.model_table(spark, sf001)
     want = {r.listing_id: r.prepay_days_mean for r in table.where("prepay_days_mean < 0").limit(5).collect()}
     assert want
-    place = [c for c in mp.numeric_features() if c not in DAY_COLUMNS].index("prepay_days_mean")
+    place = [c for c in numeric_features() if c not in DAY_COLUMNS].index("prepay_days_mean")
     rows = mp.assemble_vectors(spark, sf001).where(F.col("listing_id").isin(list(want))).collect()
     assert {r.listing_id: r.features[place] for r in rows} == want
