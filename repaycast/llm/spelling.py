@@ -29,6 +29,8 @@ WORD = re.compile("[A-Za-zÀ-ÿ]+")
 SEGMENT = 1024
 #: Segments that are broadcast at a time: 64 MB.
 BROADCAST = 8192
+#: A task tries the edits of about this many words.
+WORDS = 100_000
 #: A task tries at most about this many edits at a time.
 STEP = 500_000
 
@@ -150,13 +152,15 @@ def near_words(words: DataFrame) -> DataFrame:
     alphabets = {row.length: "".join(sorted(row.letters))
                  for row in letters.groupBy("length").agg(F.collect_list("letter").alias("letters")).collect()}
     segments = stored(_segments(words, shards), "spelling-filters")
+    # Trying the edits takes far longer than reading the words, so tasks are cut by words and not by bytes.
+    dealt = words.repartition(total * SEGMENT // 2 // WORDS + 1)
     tried = [words.select("word", "n", F.col("word").alias("near"), F.lit(False).alias("deleted")).limit(0)]
     for start in range(0, total, BROADCAST):
         table = np.zeros((min(BROADCAST, total - start), SEGMENT), np.uint64)
         for row in segments.where(F.col("segment").between(start, start + BROADCAST - 1)).toLocalIterator():
             table[row.segment - start, row.blocks] = np.array(row.bits, np.int64).view(np.uint64)
         filters = spark.sparkContext.broadcast(table)
-        edits = words.mapInPandas(_edits(shards, alphabets, start, filters), tried[0].schema)
+        edits = dealt.mapInPandas(_edits(shards, alphabets, start, filters), tried[0].schema)
         tried.append(stored(edits, "spelling-edits"))
         filters.unpersist()
     exact = reduce(DataFrame.union, tried).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
