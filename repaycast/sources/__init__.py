@@ -1,5 +1,5 @@
 """Reading and writing the loan tables."""
 
-from repaycast.sources.tables import conform, load_tables, read_raw_csv, read_table
+from repaycast.sources.tables import conform, load_tables, read_table
 
-__all__ = ["conform", "load_tables", "read_raw_csv", "read_table"]
+__all__ = ["conform", "load_tables", "read_table"]

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repaycast.schemas import OVERDUE_DATE, RAW_SCHEMAS
-from repaycast.sources.store import VersionedTable
+from repaycast.sources.store import VersionedTable, stored_table
 
 # Dates (and times) each table always fills.
 REQUIRED_DATES = {
@@ -78,16 +78,17 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def ingest_tables(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+def ingest_tables(tables: dict[str, DataFrame], out_root: str, malformed: DataFrame | None = None) -> DataFrame:
     """Validate, quarantine and store several tables; returns one count row per table.
 
     Each kept table is committed as a new version of ``<out_root>/tables/<name>``;
     the rejected rows of all tables (table name, reason and the row as JSON)
-    form one new version of ``<out_root>/quarantine``. Counts are read back
-    from the committed output.
+    form one new version of ``<out_root>/quarantine``, together with the
+    ``malformed`` records found before. Counts are read back from the committed
+    output.
     """
     spark = next(iter(tables.values())).sparkSession
-    rejected_parts = []
+    rejected_parts = [] if malformed is None else [malformed]
     summaries = []
     for name, df in tables.items():
         checked = with_reject_reason(df, name)
@@ -106,3 +107,37 @@ def ingest_tables(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     counts = reduce(DataFrame.unionByName, summaries)
     return counts.join(rejected, "table_name", "left").select(
         "table_name", "rows_read", "rows_kept", F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))
+
+
+def parse_exports(spark: SparkSession, folder: str, names: list[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Parse comma-separated exports ``<folder>/<name>.csv`` once; returns typed tables and malformed records.
+
+    Files have a header with the declared columns. ``\\N`` is null; quoted values may hold commas, line breaks and
+    doubled quotes. A record with too few or too many fields, or with a value that its column's type cannot hold, is
+    malformed: it is returned with its whole text and leaves the records around it untouched.
+    """
+    tables, malformed = {}, []
+    for name in names:
+        schema = T.StructType([*RAW_SCHEMAS[name].fields, T.StructField("_malformed", T.StringType())])
+        parsed = stored_table(
+            spark.read.schema(schema).csv(f"{folder.rstrip('/')}/{name}.csv", header=True, enforceSchema=False, multiLine=True, recursiveFileLookup=True,
+                                          escape='"', nullValue="\\N", columnNameOfCorruptRecord="_malformed"), "parsed_exports")
+        tables[name] = parsed.where("_malformed IS NULL").drop("_malformed")
+        malformed.append(parsed.where("_malformed IS NOT NULL").select(
+            F.lit(name).alias("table_name"), F.lit("malformed").alias("reason"), F.col("_malformed").alias("record")))
+    return tables, reduce(DataFrame.unionByName, malformed)
+
+
+def ingest_exports(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Ingest all raw tables from text exports as :func:`ingest_tables` does; returns one count row per table.
+
+    ``rows_read`` counts all records, ``rows_malformed`` those that could not be parsed, ``rows_invalid`` those that broke
+    a rule, and ``rows_kept`` the rest.
+    """
+    tables, malformed = parse_exports(spark, folder, list(RAW_SCHEMAS))
+    counts = ingest_tables(tables, out_root, malformed)
+    broken = malformed.groupBy("table_name").agg(F.count("*").alias("_broken"))
+    rows_malformed = F.coalesce("_broken", F.lit(0)).cast("long")
+    return counts.join(broken, "table_name", "left").select(
+        "table_name", (F.col("rows_read") + rows_malformed).alias("rows_read"), rows_malformed.alias("rows_malformed"),
+        (F.col("rows_rejected") - rows_malformed).alias("rows_invalid"), "rows_kept")

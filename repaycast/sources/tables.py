@@ -1,7 +1,6 @@
 """Typed reads of the raw loan tables.
 
-Tables are read from Parquet (the storage format of the pipeline) or from the
-original comma-separated exports. Every read is projected onto the declared
+Tables are read from Parquet, the storage format of the pipeline. Every read is projected onto the declared
 schema so later stages can rely on column names and types; the projection is
 a no-op cast when the stored types already match, so Parquet column pruning and
 filter push-down still reach the scan.
@@ -49,13 +48,3 @@ def data_version(spark: SparkSession, data_dir: str, *names: str) -> str:
              .load([table_path(data_dir, name) for name in names]).select("path", "length", "modificationTime"))
     digest = files.agg(F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat_ws("|", *files.columns))), ";"), 256))
     return digest.first()[0][:16]
-
-
-def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a comma-separated export with a header; ``\\N`` marks a missing value."""
-    return (spark.read
-            .schema(RAW_SCHEMAS[name])
-            .option("header", True)
-            .option("nullValue", "\\N")
-            .option("mode", "PERMISSIVE")
-            .csv(path))
