@@ -63,7 +63,8 @@ def plan_mixture(blocks: DataFrame, max_repeats: float | None = 2.0, target_entr
     Returns ``source``, ``weight``, ``repeats`` (passes over the source, with the fraction of the last one) and
     ``last_place``: the last pass reads the blocks up to this place, which are those that fit in the budget. Without a
     ``budget`` in tokens, the mixture is just large enough to leave out no document: the least repeated source is read
-    once. A source without tokens has no weight and is read once.
+    once. A source without tokens has no weight and is read once. Every other source is read in part at least: if none of
+    its blocks fits, one is read all the same, and the mixture exceeds the budget by that block.
     """
     sources = stored(blocks.groupBy("source").agg(F.sum("tokens").cast("double").alias("tokens")), "mixing-sources")
     exponent = find_exponent(sources, max_repeats, target_entropy)
@@ -78,7 +79,8 @@ def plan_mixture(blocks: DataFrame, max_repeats: float | None = 2.0, target_entr
                           ((F.col("repeats") - F.floor("repeats")) * F.col("tokens")).alias("rest"))
     in_order = Window.partitionBy("source").orderBy("place", "block")
     fitting = (blocks.join(last, same).withColumn("place", _place_in_pass(F.floor("repeats")))
-               .withColumn("so_far", F.sum("tokens").over(in_order)).where("rest > 0 AND so_far <= rest")
+               .withColumn("so_far", F.sum("tokens").over(in_order)).withColumn("order", F.row_number().over(in_order))
+               .where("rest > 0 AND (so_far <= rest OR (order = 1 AND repeats < 1))")
                .groupBy(F.col("source").alias("_source")).agg(F.max("place").alias("last_place")))
     return planned.join(fitting, same, "left").select("source", "weight", "repeats", "last_place")
 

@@ -126,7 +126,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20,
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product in double precision; ties go to the smaller id. A vector with the query's own id is not returned.
     Vectors that are null, zero or hold a null or non-finite component take no part, and vectors meet only those of
-    the same number of components. Other columns are ignored.
+    the same number of components. Repeated vectors are all found. Queries that share an id are one query, the first of them
+    in the order of their components. Other columns are ignored.
 
     Vectors are dealt into shards and queries into blocks of fixed size; each pair is one task's work, so memory is
     bounded, and equal vectors spread over all shards. Of every shard a query keeps only its best.
@@ -138,7 +139,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20,
         length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         return table.where(~F.exists("vector", bad)).withColumn("length", F.sqrt(length)).where("length > 0")
 
-    vectors, queries = usable(vectors), usable(queries)
+    vectors = usable(vectors)
+    asked = usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries = asked.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
     count, longest = vectors.agg(F.count("*"), F.max("length")).first()
     shards = max(1, -(-count // settings.shard))
     blocks = max(1, -(-queries.count() // settings.block))

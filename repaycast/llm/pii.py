@@ -40,11 +40,13 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 _WORD = "|".join(DIGIT_WORDS)
 # Spelled "at" counts only before a name with a spelled "dot": plain prose is full of the word.
 _SPELLED_DOT = r"[A-Za-z0-9-]+\s*(?:[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]|\sdot\s)"
+# White space counts from its first character only: a long run of it is read once, not once per character.
+_OPEN = r"(?:(?<!\s)\s++)?[\[({<]\s*+"
 _DISGUISES = re.compile(
     rf"(?P<digits>\b(?:{_WORD})(?:[ -]?\b(?:{_WORD}|[0-9]+)\b)+|(?<=\sdot\s)(?:{_WORD})\b|\b(?:{_WORD})(?=\sdot\s))"
     r"|(?P<plus>\bplus\s+(?=(?:%s|[0-9])\b))" % _WORD +
-    r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=" + _SPELLED_DOT + r"))"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
+    r"|(?P<at>" + _OPEN + r"(?:at|@)\s*[\])}>]\s*|(?<!\s)\s++at\s+(?=" + _SPELLED_DOT + r"))"
+    r"|(?P<dot>" + _OPEN + r"(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
     r"|(?P<hidden>[\u00AD\u200B-\u200D\u2060\uFEFF]+)", re.IGNORECASE)
 # One of these stands in every text that holds a disguise. In small letters each begins with fixed characters, which are
 # quick to look for.
@@ -176,6 +178,17 @@ def disguised_spans(text: str) -> list[tuple[int, int, str]]:
     return [(origin(start, False), origin(end - 1, True), kind) for start, end, kind in plain_spans(clear)]
 
 
+def without_overlaps(spans: list[tuple[int, int, str]], clear: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The ``spans`` that share no character with one of ``clear`` of their kind; those do not overlap each other."""
+    ends = {kind: sorted((end, start) for start, end, other in clear if other == kind) for kind in KINDS}
+
+    def overlaps(start: int, end: int, kind: str) -> bool:
+        following = bisect_right(ends[kind], start, key=lambda span: span[0])
+        return following < len(ends[kind]) and ends[kind][following][1] < end
+
+    return [span for span in spans if not overlaps(*span)]
+
+
 def join_spans(spans: list[tuple[int, int, str]], kinds: tuple[str, ...] = KINDS) -> str:
     """``kind:start:end`` by start, then by order of kinds, joined by commas."""
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in
@@ -196,8 +209,7 @@ def find_personal_data(text: Column) -> Column:
         for text in texts:
             text = text or ""
             clear = plain_spans(text)
-            more = [s for s in disguised_spans(text)
-                    if not any(s[2] == c[2] and s[0] < c[1] and c[0] < s[1] for c in clear)]
+            more = without_overlaps(disguised_spans(text), clear)
             counts = [sum(s[2] == kind for s in clear) for kind in KINDS]
             rows.append((*counts, join_spans(clear), join_spans(clear + more)))
         return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "open_spans", "spans"])

@@ -49,7 +49,10 @@ def features_of(text: str | None) -> list[float]:
     lines = [line for line in data.split(b"\n") if line.strip()]
     numbers = {}
     order = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-    triples = (order[:-2] * len(numbers) + order[1:-1]) * len(numbers) + order[2:] if len(numbers) < 1 << 20 else order
+    pairs = order[:-2] * len(numbers) + order[1:-1]
+    if len(numbers) >= 1 << 20:  # numbered afresh, or the next step could overflow
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs * len(numbers) + order[2:]
     n = len(words)
     return [np.log1p(n), sizes.mean(), np.log1p(sizes.max()), len(numbers) / n, np.bincount(order).max() / n,
             sum(not w.isalnum() and not any(c > 64 for c in w) for w in numbers) / len(numbers),
@@ -170,7 +173,7 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int =
     ranked = sorted(combinations(range(len(cuts)), 2), key=lambda p: -pair_step(*p)[0])
     model.pairs = ranked[:pairs]
     model.pair_tables = [np.zeros((len(cuts[a]) + 1, len(cuts[b]) + 1)) for a, b in model.pairs]
-    for _ in range(rounds // 3):
+    for _ in range(rounds):
         for pair, table in zip(model.pairs, model.pair_tables):
             _, step, cell = pair_step(*pair)
             table += rate * step

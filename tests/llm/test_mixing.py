@@ -48,3 +48,10 @@ def test_odd_rows(spark):
     assert mixed.columns == ["doc_id", "source", "text", "pass", "weight", "position"]
     assert mixed.count() == 4
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_a_source_of_one_large_document_is_not_lost(spark):
+    rows = [(0, "small", "w " * 500)] + [(i, "large", "w " * 20) for i in range(1, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mix_sources(docs, max_repeats=None, budget=600)
+    assert mixed.where("source = 'small'").count() == 1 and mixed.where("source = 'large'").count() > 5

@@ -33,3 +33,11 @@ def test_odd_vectors_take_no_part(spark):
     found = sorted(tuple(r) for r in nearest(table, table).collect())
     assert found == [(1, 1, 6, 2.0), (6, 1, 1, 2.0)]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_repeated_queries_find_as_many_neighbours(spark):
+    rows = [(i, [float(i % 7), 1.0 + i / 100]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    once = nearest(table, table.where("vec_id = 5"), 20)
+    twice = nearest(table, table.where("vec_id = 5").union(table.where("vec_id = 5")), 20)
+    assert sorted(once.collect()) == sorted(twice.collect()) and once.count() == 20

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repaycast.llm.pii import _DISGUISES, disguised_spans, find_personal_data, plain_spans, undisguised
+from repaycast.llm.pii import _DISGUISES, disguised_spans, find_personal_data, plain_spans, undisguised, without_overlaps
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,6 +57,14 @@ def test_prose_is_left_alone():
 
 def test_long_runs_are_read_in_linear_time():
     assert plain_spans("a" * 2_000_000 + " " + "1" * 5000 + ".1.1.1") == []
+    assert disguised_spans("a dot b" + " " * 1_000_000 + "x") == []
+
+
+def test_disguised_spans_give_way_to_open_ones():
+    # Made-up addresses. Only the last one is disguised.
+    text = "jane@b.example, " * 100_000 + "john at b dot example"
+    found = without_overlaps(disguised_spans(text), plain_spans(text))
+    assert [(text[a:b], kind) for a, b, kind in found] == [("john at b dot example", "email")]
 
 
 def test_column_handles_nulls_and_other_columns(spark):

@@ -36,3 +36,10 @@ def test_poor_texts_are_dropped(spark):
     kept = drop_poor_texts(docs, labels)
     assert kept.columns == ["doc_id", "text", "features"]
     assert {r.doc_id for r in kept.collect()} == {i for i in range(200) if i % 2}
+
+
+def test_distinct_triples_mean_the_same_in_very_long_texts():
+    place = FEATURES.index("distinct_triples")
+    words = [f"w{i}" for i in range((1 << 20) - 1)]
+    below, above = (features_of(" ".join([*words, *more] * 2))[place] for more in ([], ["one", "two"]))
+    assert abs(below - 0.5) < 1e-5 and abs(above - 0.5) < 1e-5

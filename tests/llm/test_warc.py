@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from repaycast.llm.warc import (find_captures, payload_digest, read_captures, read_record, read_records, url_key,
+from repaycast.llm.warc import (archive_report, find_captures, look_up, payload_digest, read_record, read_records, url_key,
                                 write_archives, write_index)
 
 
@@ -19,7 +19,7 @@ def test_round_trip_and_lookup(spark, tmp_path):
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     folder = f"file://{tmp_path}/archive"
     directory = write_index(write_archives(table, folder), folder, block_lines=16)
-    records = {r.page_id: r for r in read_records(read_captures(directory, folder), folder).collect()}
+    records = {r.page_id: r for r in read_records(look_up(table, folder), folder).collect()}
     assert len(records) == len(pages)
     kept = {}
     for page_id, _, html in pages:
@@ -42,4 +42,30 @@ def test_round_trip_and_lookup(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     table = spark.createDataFrame([], "page_id long, url string, html string")
     folder = f"file://{tmp_path}/archive"
-    assert read_captures(write_index(write_archives(table, folder), folder), folder).count() == 0
+    write_index(write_archives(table, folder), folder)
+    assert look_up(table, folder).count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_texts(spark, tmp_path):
+    pages = [(1, "a", "one"), (1, "b", "two"), (2, "c", "two"), (1, "a", "one")]
+    table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")
+    folder = f"file://{tmp_path}/archive"
+    write_index(write_archives(table, folder), folder, block_lines=1)
+    found = sorted((r.page_id, r.record_type, r.payload or "", r.refers_to) for r in read_records(look_up(table, folder), folder).collect())
+    assert found == [(1, "response", "one", None), (1, "response", "one", None), (1, "revisit", "", 2), (2, "response", "two", None)]
+    # Only the blocks of the URLs asked for are read.
+    assert {r.page_id for r in look_up(table.where("url = 'c'"), folder).collect()} == {2}
+
+
+def test_report(spark, sf0001):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
+    last = {}
+    for page_id, payload in sorted(pages.items()):
+        last[payload] = page_id
+    rows = archive_report(spark, sf0001).collect()
+    assert len(rows) == len(pages)
+    for r in rows:
+        payload = pages[r.page_id]
+        kept = last[payload] == r.page_id
+        assert (r.payload_bytes, r.payload_digest) == (len(payload), payload_digest(payload))
+        assert (r.record_type, r.refers_to) == (("response", None) if kept else ("revisit", last[payload]))
