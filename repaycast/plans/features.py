@@ -69,8 +69,8 @@ def repay_habit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = _repay(spark, data_dir, "status", "periods", "days", "weighted", "amounts", "first")
     store = VersionedTable(spark, f"{shared_dir(spark)}/repaycast/features/repay_habit")
-    store.commit(features, tag=data_dir)
-    return store.current()
+    # Runs on other inputs may commit to this table at the same time, so the own version is read back by its path.
+    return spark.read.parquet(store.commit(features, tag=data_dir))
 
 
 def instalment_prepay_days(spark: SparkSession, data_dir: str) -> DataFrame:

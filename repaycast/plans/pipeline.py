@@ -14,7 +14,7 @@ from repaycast.operators.entity import ACTIVITY_STREAKS_SCHEMA, activity_streaks
 from repaycast.schemas import RAW_SCHEMAS
 from repaycast.sources.ingest import ingest_tables
 from repaycast.sources.store import cut_lineage, run_dir, shared_dir
-from repaycast.sources.tables import load_tables, read_table, table_path
+from repaycast.sources.tables import data_version, load_tables, read_table, table_path
 from repaycast.streaming.behavior_counts import run_daily_counts
 from repaycast.streaming.profile_merge import merge_in_batches
 
@@ -42,9 +42,13 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-profile table, built by merging profile versions year by year."""
+    """The current-profile table, built by merging profile versions year by year.
+
+    A stopped run is continued; once the profiles have changed, the table is built afresh.
+    """
     versions = read_table(spark, data_dir, "user_info")
-    return merge_in_batches(spark, versions, _home(spark, "latest_profile", data_dir))
+    home = _home(spark, "latest_profile", data_dir)
+    return merge_in_batches(spark, versions, f"{home}/{data_version(spark, data_dir, 'user_info')}")
 
 
 def behavior_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,13 @@ def test_other_event_types_keep_users_and_months(spark):
     events = spark.createDataFrame(rows, "user_id BIGINT, behavior_time TIMESTAMP_NTZ, behavior_type INT")
     gaps = {r.user_id: r.max_month_diff for r in behavior_features(events).collect()}
     assert gaps == {1: 0, 2: 2}
+
+
+def test_profiles_follow_changed_input(spark, sf0001, tmp_path):
+    folder = f"file:{tmp_path}/loans"
+    people = spark.read.parquet(f"{sf0001}/user_info.parquet")
+    people.write.parquet(f"{folder}/user_info.parquet")
+    assert pl.latest_profile(spark, folder).count() == people.select("user_id").distinct().count()
+    some = people.where("user_id % 2 = 0")
+    some.write.mode("overwrite").parquet(f"{folder}/user_info.parquet")
+    assert pl.latest_profile(spark, folder).count() == some.select("user_id").distinct().count()
