@@ -6,6 +6,7 @@ if there is none, so changed tables always lead to a new model and a restarted j
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ def _fit(rows: DataFrame, models: int, path: str, settings: BoostingSettings) ->
     return fitted
 
 
-def _saved(spark: SparkSession, data_dir: str, job: str, settings: BoostingSettings, train) -> str:
+def saved_results(spark: SparkSession, data_dir: str, job: str, settings, train: Callable[[str], None]) -> str:
     """Folder of the results of ``job`` for these tables and settings; ``train(folder)`` makes them if there are none."""
     version = data_version(spark, data_dir, *MODEL_INPUTS)
     log = VersionedTable(spark, f"{shared_dir(spark)}/repaycast/{job}/{version}")
@@ -90,7 +91,7 @@ def cross_validation(spark: SparkSession, data_dir: str, settings: BoostingSetti
         every = [test.select("listing_id", m.probabilities("features", "tags").alias("probabilities")) for m in models]
         ev.average_fold_scores(reduce(DataFrame.unionByName, every)).write.parquet(f"{path}/test")
 
-    return _saved(spark, data_dir, f"boosted_folds_{k}_{seed}", settings, train)
+    return saved_results(spark, data_dir, f"boosted_folds_{k}_{seed}", settings, train)
 
 
 def train_boosted_repay_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
@@ -116,7 +117,7 @@ def saved_model(spark: SparkSession, data_dir: str, settings: BoostingSettings =
         labelled = _encoded(table.where("label IS NOT NULL"), path)
         _fit(labelled.withColumn("fold", F.when(F.col("set_type") == "eval", 0).otherwise(1)), 1, path, settings)
 
-    return _saved(spark, data_dir, "boosted_model", settings, train)
+    return saved_results(spark, data_dir, "boosted_model", settings, train)
 
 
 def score_loans(table: DataFrame, path: str) -> DataFrame:

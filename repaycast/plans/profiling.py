@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repaycast.functions.dates import amount_band, month_text, month_text_start
@@ -74,6 +74,30 @@ def tag_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_tag.withColumn("overdue_share", share).withColumn("lift", F.try_divide(F.col("overdue_share"), overall))
 
 
+def loan_vintage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month, term and instalment number: loans, amount due, overdue loans, and mean days early of the others.
+
+    ``ever_overdue_loans`` counts loans with this or an earlier instalment overdue. The outcome of a labelled loan stands
+    for its first instalment where the log lacks it. All instalments of a loan meet in one shuffle.
+    """
+    t = load_tables(spark, data_dir, "listing_info", "loan_train", "user_repay_logs")
+    columns = ["listing_id", "order_id", "due_date", "due_amt", "repay_date"]
+    rows = (t["user_repay_logs"].select(F.lit(0).alias("source"), *columns)
+            .unionByName(t["loan_train"].withColumn("order_id", F.lit(1)).select(F.lit(1).alias("source"), *columns)))
+    once = rows.repartition("listing_id").groupBy("listing_id", "order_id").agg(
+        F.min(F.struct("source", "due_date", "due_amt", "repay_date")).alias("i")).select("listing_id", "order_id", "i.*")
+    late = once.withColumn("overdue", F.col("repay_date").isNull() | (F.col("repay_date") > F.col("due_date")))
+    first_late = F.min(F.when(F.col("overdue"), F.col("order_id"))).over(Window.partitionBy("listing_id"))
+    starts = t["listing_info"].select("listing_id", month_text("auditing_date").alias("start_month"), "term")
+    report = (late.withColumn("ever", F.coalesce(first_late <= F.col("order_id"), F.lit(False)))
+              .join(starts.dropDuplicates(["listing_id"]), "listing_id").groupBy("start_month", "term", "order_id").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("due_amt").alias("due_amt"), F.count_if("overdue").alias("overdue_loans"),
+        F.count_if("ever").alias("ever_overdue_loans"),
+        F.avg(F.when(~F.col("overdue"), F.datediff("due_date", "repay_date"))).alias("mean_days_early")))
+    return report.select("start_month", "term", "order_id", "loans", "due_amt", "overdue_loans", "ever_overdue_loans",
+                         (F.col("ever_overdue_loans") / F.col("loans")).alias("ever_overdue_share"), "mean_days_early")
+
+
 def user_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: rows, distinct borrowers and borrowers on more than one row."""
     parts = [profiling.key_cardinality(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
@@ -253,3 +277,19 @@ SELECT *, overdue_loans / nullif(loans, 0) AS overdue_share,
   overdue_loans / nullif(loans, 0) / nullif((SELECT avg(CAST(overdue AS INT)) FROM loans), 0) AS lift
 FROM per_tag
 """
+
+LOAN_VINTAGE_REPORT_SQL = """
+WITH logged AS (SELECT DISTINCT listing_id, order_id, due_date, due_amt, repay_date FROM user_repay_logs),
+instalments AS (
+  SELECT * FROM logged
+  UNION ALL
+  SELECT listing_id, 1, due_date, due_amt, repay_date FROM loan_train t
+  WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.listing_id = t.listing_id AND l.order_id = 1)),
+flagged AS (SELECT *, repay_date IS NULL OR repay_date > due_date AS overdue FROM instalments),
+followed AS (SELECT *, bool_or(overdue) OVER (PARTITION BY listing_id ORDER BY order_id) AS ever FROM flagged),
+starts AS (SELECT DISTINCT listing_id, strftime(auditing_date, '%Y-%m') AS start_month, term FROM listing_info)
+SELECT start_month, term, order_id, count(*) AS loans, sum(due_amt) AS due_amt, count(*) FILTER (WHERE overdue) AS overdue_loans,
+  count(*) FILTER (WHERE ever) AS ever_overdue_loans, count(*) FILTER (WHERE ever) / count(*) AS ever_overdue_share,
+  avg(date_diff('day', repay_date, due_date)) FILTER (WHERE NOT overdue) AS mean_days_early
+FROM followed JOIN starts USING (listing_id) GROUP BY start_month, term, order_id
+"""

@@ -8,6 +8,7 @@ from tests.compare import assert_same
 from tests.conftest import duck
 
 CASES = [
+    ("loan_vintage_report", pp.loan_vintage_report, pp.LOAN_VINTAGE_REPORT_SQL),
     ("tag_outcome_report", pp.tag_outcome_report, pp.TAG_OUTCOME_REPORT_SQL),
     ("loan_labels", lp.loan_labels, lp.LOAN_LABELS_SQL),
     ("class_weights", lp.class_weights, lp.CLASS_WEIGHTS_SQL),
