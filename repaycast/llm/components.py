@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repaycast.llm.common import stored
+from repaycast.llm.common import lookup_skewed, stored
 
 
 def _with_smallest(pairs: DataFrame) -> DataFrame:
-    """Add ``low``: the smallest of a node and all its neighbours, for rows ``(node, neighbour)``."""
-    lowest = pairs.groupBy("node").agg(F.min("neighbour").alias("low"))
-    return pairs.join(lowest, "node").withColumn("low", F.least("node", "low"))
+    """Add ``low``: the smallest of a node and all its neighbours, for rows ``(node, neighbour)``.
+
+    The smallest member of a large component is a neighbour of all others, so its rows are spread over the tasks.
+    """
+    lowest = pairs.groupBy("node").agg(F.min("neighbour").alias("low"), F.count("*").alias("weight"))
+    return lookup_skewed(pairs, lowest, "node").withColumn("low", F.least("node", "low"))
 
 
 def _larger_neighbours(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ end a stretch.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repaycast.llm.common import pieces, read_corpus
+from repaycast.llm.common import pieces, read_corpus, stored
 
 WINDOW = 13
 #: Benchmark items are searched in blocks of about this many characters, each sent once to every executor.
@@ -246,43 +247,48 @@ def find_phrases(text: Column, items: list[tuple[int, str | None]], window: int
     return search(text)
 
 
-def benchmark_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> list[list[tuple[int, str | None]]]:
-    """Benchmark items in blocks of bounded size, read one partition at a time."""
-    blocks, size = [[]], 0
+def benchmark_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str | None]]]:
+    """Benchmark items in blocks of bounded size, read one partition at a time; at least one block, perhaps empty."""
+    block, size = [], 0
     for row in items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
-        if blocks[-1] and size + len(row.text) > block_chars:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((row.item_id, row.text))
+        if block and size + len(row.text) > block_chars:
+            yield block
+            block, size = [], 0
+        block.append((row.item_id, row.text))
         size += len(row.text)
-    return blocks
+    yield block
 
 
-def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add ``contamination`` to each document: which benchmark items it repeats, and where.
 
     Fields: ``n_words``; ``n_hit`` (words inside any occurrence of a phrase); ``items`` (sorted ids); ``remove`` (spans
     of characters to cut); ``contaminated`` (hit words are at least a twentieth of all). A phrase is ``window``
     consecutive words of an item, or a shorter item as a whole. Null texts have no words; items without an id, text or
     words match nothing; several items may share an id. Other columns stay as they are, a column named
-    ``contamination`` is replaced. Documents are not shuffled; each block of items is one more pass within the same
-    tasks.
+    ``contamination`` is replaced. Documents are not shuffled. Of a benchmark above ``block_chars`` characters one block
+    after the other goes over all documents, and what it finds is stored, so no process ever holds more than one block.
     """
-    found = [find_phrases(F.col("text"), block, window) for block in benchmark_blocks(items)]
+    first = True
+    for block in benchmark_blocks(items, block_chars):
+        found = F.array(find_phrases(F.col("text"), block, window))
+        if first:
+            docs, first = docs.withColumn("contamination", found), False
+        else:
+            docs = stored(docs, "benchmark-blocks").withColumn("contamination", F.concat("contamination", found))
 
     @F.pandas_udf("n_words long, n_hit long, items array<long>, remove array<struct<start:long,end:long>>")
-    def merge(texts: pd.Series, *blocks: pd.DataFrame) -> pd.DataFrame:
+    def merge(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
-        for at, text in enumerate(texts):
-            held = sorted({int(i) for b in blocks for i in b["items"].iat[at]})
-            spans = np.array([(s["first"], s["end"]) for b in blocks for s in b["words"].iat[at]], np.int64)
+        for text, blocks in zip(texts, found):
+            held = sorted({int(i) for b in blocks for i in b["items"]})
+            spans = np.array([(s["first"], s["end"]) for b in blocks for s in b["words"]], np.int64)
             spans = merge_spans(*spans.T) if len(spans) else []
             cut = [{"start": a, "end": b} for a, b in character_spans(text, spans)] if spans else []
-            rows.append((int(blocks[0]["n_words"].iat[at]), sum(b - a for a, b in spans), held, cut))
+            rows.append((int(blocks[0]["n_words"]), sum(b - a for a, b in spans), held, cut))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "remove"])
 
-    merged = merge(F.col("text"), *found)
-    marked = docs.withColumn("contamination", merged)
+    marked = docs.withColumn("contamination", merge(F.col("text"), F.col("contamination")))
     hit, words = F.col("contamination.n_hit"), F.col("contamination.n_words")
     return marked.withColumn("contamination", F.col("contamination").withField(
         "contaminated", (hit > 0) & (20 * hit >= words)))

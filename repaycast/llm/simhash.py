@@ -151,8 +151,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     members = connected_components(near_links(prints.select("print"), max_bits))
     grouped = (prints.join(members.withColumnRenamed("node", "print"), "print", "left")
                .withColumn("component", F.coalesce("component", "print")))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    table = stored(grouped.join(smallest, "component").select("print", "component_id", "weight"), "simhash-groups")
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("weight"))
+    table = stored(lookup_skewed(grouped.select("print", "component", "weight"), smallest, "component")
+                   .select("print", "component_id", "weight"), "simhash-groups")
     return lookup_skewed(marked, table, "print")
 
 

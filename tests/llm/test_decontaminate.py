@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from repaycast.llm.decontaminate import FMIndex, mark_contamination, words_of
@@ -34,7 +35,8 @@ def test_index_counts_and_locates():
         assert sorted(index.locate(np.arange(a, b)).tolist()) == want
 
 
-def test_marks_equal_a_scan(spark):
+@pytest.mark.parametrize("block_chars", [8_000_000, 60])
+def test_marks_equal_a_scan(spark, block_chars):
     rng = random.Random(3)
     vocabulary = ["a", "B", "c1", "é", "the"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([2, 5, 9])))) for i in range(12)]
@@ -43,7 +45,7 @@ def test_marks_equal_a_scan(spark):
     docs = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, items string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     known = [(i, t) for i, t in items if i is not None]
-    for row in mark_contamination(docs, bench, window=5).collect():
+    for row in mark_contamination(docs, bench, 5, block_chars).collect():
         mark = row.contamination
         assert (mark.n_words, mark.n_hit, mark["items"], mark.contaminated) == by_scan(row.text, known, 5)
         assert sum(len(words_of(row.text[s.start:s.end])) for s in mark.remove) == mark.n_hit
