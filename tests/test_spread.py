@@ -1,9 +1,10 @@
-"""Long event logs are grouped in as many tasks as their number of rows asks for."""
+"""Tables are spread over as many tasks as their number of rows asks for."""
 
 from pyspark.sql import functions as F
 
 from repaycast.operators.features.behavior import behavior_day_rollup
 from repaycast.operators.spread import tasks_for
+from repaycast.plans.forests import in_fixed_order
 
 
 def test_tasks_follow_the_number_of_events(spark):
@@ -15,3 +16,9 @@ def test_tasks_follow_the_number_of_events(spark):
     assert tasks_for(events) == days.rdd.getNumPartitions() == 12
     assert days.agg(F.sum("n")).first()[0] == 3_000_000
     assert tasks_for(events.limit(10)) == spark.sparkContext.defaultParallelism
+
+
+def test_small_loan_tables_are_not_cut_into_many_parts(spark):
+    loans = spark.range(100).withColumnRenamed("id", "listing_id")
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > spark.sparkContext.defaultParallelism
+    assert in_fixed_order(loans).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
