@@ -9,6 +9,7 @@ from repaycast.functions.dates import is_dawn
 from repaycast.operators.asof import sums_before
 from repaycast.operators.features import behavior, listing, profile, repay, tags
 from repaycast.operators.labels import tag_source
+from repaycast.operators.spread import tasks_for
 from repaycast.sources.store import VersionedTable, shared_dir
 from repaycast.sources.tables import load_tables, read_table
 
@@ -125,7 +126,7 @@ def behavior_counts_before_loan(spark: SparkSession, data_dir: str, months: int
     the running totals at the two probes.
     """
     t = load_tables(spark, data_dir, "loan_train", "loan_test", "user_behavior_logs")
-    ev = t["user_behavior_logs"]
+    ev = behavior.spread_by_day(t["user_behavior_logs"], tasks_for(t["user_behavior_logs"]))
     types = F.col("behavior_type")
     facts = (ev.groupBy("user_id", F.to_date("behavior_time").alias("day"))
              .agg(F.count_if(types == 1).alias("events_type1"),
