@@ -25,7 +25,8 @@ def apply_per_entity(df: DataFrame, key: str, fn: Callable[[pd.DataFrame], pd.Da
 def activity_streaks(days: pd.DataFrame) -> pd.DataFrame:
     """One row for a user's active days: longest run of consecutive days, number of runs,
     and the mean gap in days between active days (0 with one day)."""
-    ordinal = np.unique((pd.to_datetime(days["day"]) - pd.Timestamp("1970-01-01")).dt.days.to_numpy())
+    dates = days["day"].to_numpy().astype("datetime64[D]")
+    ordinal = np.unique(np.where(np.isnat(dates), np.nan, dates.astype(np.int64)))
     gaps = np.diff(ordinal)
     starts = np.flatnonzero(np.concatenate(([True], gaps != 1)))
     runs = np.diff(np.append(starts, len(ordinal)))
