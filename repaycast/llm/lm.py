@@ -2,8 +2,11 @@
 
 A word is predicted in two steps: first its class, then the word within the class. Frequent words are classes of their
 own, the others are classed by their endings. The class follows from the words before: the last word, the last two
-together, and the second and third last alone (skips), each hashed to a row of weights. Words within a class have
-their smoothed frequencies.
+together, and the second and third last alone (skips), each hashed to a row of weights.
+
+The word within its class follows from the last word and the last two, each hashed to a row together with the class. A
+row has a weight for each of the most frequent words of the class, and weights that the other words share by their hash.
+Words that share a weight divide its probability by their smoothed frequencies.
 
 Training makes passes over all documents that may teach. Every task starts from the shared weights, follows the
 gradient over its own documents, and the weights of all tasks are averaged.
@@ -28,6 +31,10 @@ CLASSES = OWN_CLASSES + ENDINGS
 #: Rows of weights per feature, and the features: how far back each of its words stands.
 ROWS = 1 << 12
 FEATURES = ((1,), (1, 2), (2,), (3,))
+#: How many of these features also tell apart the words of one class. A row has as many weights for words as for classes:
+#: one for each of the most frequent words, and the others shared.
+WORD_FEATURES = 2
+OWN_WEIGHTS, SHARED_WEIGHTS = OWN_CLASSES, ENDINGS
 #: The most frequent words are sent to every task with their counts; the others are looked up by a join.
 SENT_WORDS = 1 << 18
 BATCH = 20_000
@@ -74,21 +81,34 @@ class Tokens:
 
 @dataclass
 class Vocabulary:
-    """Counts of the training tokens: totals, totals by class, and the most frequent words."""
+    """Counts of the training tokens: totals, totals by class and weight within it, and the most frequent words.
+
+    ``own`` has the words with a class or a weight of their own, and ``own_places`` these two numbers.
+    """
 
     tokens: int
     words: int
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    place_tokens: np.ndarray
+    place_words: np.ndarray
     own: np.ndarray
+    own_places: np.ndarray
     sent: np.ndarray
     sent_counts: np.ndarray
 
-    def classes(self, tokens: Tokens) -> np.ndarray:
-        if not len(self.own):
-            return OWN_CLASSES + tokens.endings
-        slot = np.minimum(np.searchsorted(self.own, tokens.hashes), len(self.own) - 1)
-        return np.where(self.own[slot] == tokens.hashes, slot, OWN_CLASSES + tokens.endings)
+    def places(self, tokens: Tokens) -> np.ndarray:
+        """The class of every token, and the number of its weight among the words of that class."""
+        found = np.stack([OWN_CLASSES + tokens.endings, OWN_WEIGHTS + tokens.hashes.view(np.int64) % SHARED_WEIGHTS])
+        if len(self.own):
+            slot = np.minimum(np.searchsorted(self.own, tokens.hashes), len(self.own) - 1)
+            own = np.flatnonzero(self.own[slot] == tokens.hashes)
+            found[:, own] = self.own_places[:, slot[own]]
+        return found
+
+    def biases(self) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of the shares of the classes, and for every class of the weights within it."""
+        by_class, by_word = self.place_tokens.sum(axis=1) + 1, self.place_tokens + 1
+        return (np.log(by_class / by_class.sum()).astype(np.float32),
+                np.log(by_word / by_word.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,57 +134,98 @@ def learn_vocabulary(counts: DataFrame, sent_words: int = SENT_WORDS) -> Vocabul
     fitting = int(np.searchsorted(sizes, sent_words, side="right"))
     lowest = steps[fitting - 1].step if fitting else 1 << 30
     top = counts.where(step >= lowest).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    own = top.head(OWN_CLASSES).sort_values("word", key=lambda w: w.to_numpy(np.int64).view(np.uint64))
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    tokens[OWN_CLASSES + by_ending["ending"]] = by_ending["n"]
-    words[OWN_CLASSES + by_ending["ending"]] = by_ending["words"]
+    number = np.arange(len(top))
+    rank = top[OWN_CLASSES:].groupby("ending").cumcount().to_numpy(int)
+    own_class = np.where(number < OWN_CLASSES, number, OWN_CLASSES + top["ending"].to_numpy(int))
+    own_weight = np.r_[np.zeros(min(len(top), OWN_CLASSES), int), rank]
+    own = top.assign(place=own_class, weight=own_weight)[own_weight < OWN_WEIGHTS]
+    shared = (OWN_WEIGHTS + F.pmod("word", F.lit(SHARED_WEIGHTS))).cast("int").alias("weight")
+    by_place = counts.groupBy("ending", shared).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    tokens, words = np.zeros((2, CLASSES, OWN_WEIGHTS + SHARED_WEIGHTS), np.int64)
+    places = OWN_CLASSES + by_place["ending"].to_numpy(int), by_place["weight"].to_numpy(int)
+    tokens[places], words[places] = by_place["n"], by_place["words"]
     total, distinct = int(tokens.sum()), int(words.sum())
-    np.subtract.at(tokens, OWN_CLASSES + own["ending"].to_numpy(int), own["n"].to_numpy(np.int64))
-    np.subtract.at(words, OWN_CLASSES + own["ending"].to_numpy(int), 1)
-    tokens[:len(own)], words[:len(own)] = own["n"], 1
+    before = OWN_CLASSES + own["ending"].to_numpy(int), OWN_WEIGHTS + own["word"].to_numpy(np.int64) % SHARED_WEIGHTS
+    np.subtract.at(tokens, before, own["n"].to_numpy(np.int64))
+    np.subtract.at(words, before, 1)
+    tokens[own["place"], own["weight"]], words[own["place"], own["weight"]] = own["n"], 1
+    by_hash = np.argsort(own["word"].to_numpy(np.int64).view(np.uint64))
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return Vocabulary(total, distinct, tokens, words, own["word"].to_numpy(np.int64).view(np.uint64), hashes[order],
-                      top["n"].to_numpy(np.int64)[order])
+    return Vocabulary(total, distinct, tokens, words, own["word"].to_numpy(np.int64).view(np.uint64)[by_hash],
+                      own[["place", "weight"]].to_numpy(np.int64).T[:, by_hash], hashes[order], top["n"].to_numpy(np.int64)[order])
 
 
-def class_odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token a row of class scores, their exponentials, and the sum of these."""
+def odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token a row of scores, their exponentials, and the sum of these."""
     scores = weights.take(rows[0], axis=0)
     for row in rows[1:]:
         scores += weights.take(row, axis=0)
     scores += bias
     np.clip(scores, -60, 60, out=scores)
     odds = np.exp(scores)
-    return scores, odds, odds @ np.ones(odds.shape[1], odds.dtype)
-
-
-def class_bias(vocabulary: Vocabulary) -> np.ndarray:
-    return np.log((vocabulary.class_tokens + 1) / (vocabulary.tokens + CLASSES)).astype(np.float32)
-
-
-def follow_gradient(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, tokens: Tokens, classes: np.ndarray,
+    # A matrix product would start threads of its own in every task.
+    return scores, odds, np.einsum("ij->i", odds)
+
+
+def steps(tokens: Tokens, places: np.ndarray, biases: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
+    """Both steps of the prediction, batch by batch: the numbers of the tokens, their rows, their bias, and what is to be
+    predicted. Words that are a class of their own have no second step."""
+    by_class, by_word = biases
+    for start in range(0, places.shape[1], BATCH):
+        classes, words = places[:, start:start + BATCH]
+        rows = tokens.rows(start, start + len(classes))
+        yield np.arange(start, start + len(classes)), rows, by_class, classes
+        inside = np.flatnonzero(classes >= OWN_CLASSES)
+        classes = classes[inside]
+        # Every class finds the weights of a context in another row.
+        hashed = (rows[:WORD_FEATURES, inside] + classes * 0x9E5) % ROWS
+        first = (len(FEATURES) + np.arange(WORD_FEATURES)) * ROWS
+        yield start + inside, first[:, None] + hashed, by_word.take(classes, axis=0), words[inside]
+
+
+def sums_of_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray, short: int = 32) -> np.ndarray:
+    """Add up the rows of ``values``, taken in ``order``, from each of ``first`` to the next. The second rows of all short
+    runs are added at once, then the third ones, and so on; long runs are added up one by one."""
+    size = np.diff(np.r_[first, len(order)])
+    found = values.take(order[first], axis=0)
+    for place in range(1, short):
+        longer = np.flatnonzero((size > place) & (size <= short))
+        found[longer] += values.take(order[first[longer] + place], axis=0)
+    for run in np.flatnonzero(size > short):
+        found[run] = values.take(order[first[run]:first[run] + size[run]], axis=0).sum(axis=0)
+    return found
+
+
+def follow_gradient(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rows: np.ndarray, right: np.ndarray,
                     rate: float = 4.0) -> None:
-    """Improve ``weights`` in place on some tokens, batch by batch, and add to ``seen`` how often each row was used.
+    """Improve ``weights`` in place on some tokens, and add to ``seen`` how often each row was used.
 
     A row moves by its mean gradient; the more it has been used, the less.
     """
-    for start in range(0, len(classes), BATCH):
-        end = min(start + BATCH, len(classes))
-        rows = tokens.rows(start, end)
-        _, gradient, total = class_odds(weights, bias, rows)
-        gradient *= (-1 / total)[:, None]
-        gradient[np.arange(end - start), classes[start:end]] += 1
-        for row in rows:
-            order = np.argsort(row, kind="stable")
-            ordered = row[order]
-            first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-            used = np.diff(np.r_[first, len(ordered)])
-            touched = ordered[first]
-            seen[touched] += used
-            step = rate / (seen[touched] + 10.0)
-            weights[touched] += (step[:, None] * np.add.reduceat(gradient.take(order, axis=0), first)).astype(np.float32)
+    _, gradient, total = odds(weights, bias, rows)
+    gradient *= (-1 / total)[:, None]
+    gradient[np.arange(len(right)), right] += 1
+    # Small numbers are sorted faster.
+    for row in rows.astype(np.min_scalar_type(len(weights))):
+        order = np.argsort(row, kind="stable")
+        ordered = row[order]
+        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(row)])
+        used = np.diff(np.r_[first, len(ordered)])
+        touched = ordered[first]
+        seen[touched] += used
+        moved = sums_of_runs(gradient, order, first)
+        moved *= (rate / (seen[touched] + 10.0)).astype(np.float32)[:, None]
+        weights[touched] += moved
+
+
+def log_chances(weights: np.ndarray, biases: tuple[np.ndarray, np.ndarray], tokens: Tokens, places: np.ndarray) -> np.ndarray:
+    """For each token the log10 probability of its class and of its weight within the class, after the words before it."""
+    found = np.zeros(places.shape[1])
+    for numbers, rows, bias, right in steps(tokens, places, biases):
+        scores, _, total = odds(weights, bias, rows)
+        found[numbers] += np.log10(np.exp(scores[np.arange(len(right)), right]) / total)
+    return found
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np.ndarray:
@@ -173,19 +234,20 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np.ndarra
     What a task returns, and what reaches the driver, has the fixed size of the weights.
     """
     context = SparkSession.active().sparkContext
-    weights = np.zeros((len(FEATURES) * ROWS, CLASSES), np.float32)
-    bias = class_bias(vocabulary)
+    weights = np.zeros(((len(FEATURES) + WORD_FEATURES) * ROWS, CLASSES), np.float32)
     names = [f"w{c}" for c in range(CLASSES)]
     for number in range(rounds):
-        shared = context.broadcast((weights, bias, vocabulary))
+        shared = context.broadcast((weights, vocabulary))
 
         def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            start, bias, known = shared.value
+            start, known = shared.value
+            biases = known.biases()
             own, seen = start.copy(), np.zeros(len(start))
             for batch in batches:
                 for piece in pieces(batch["text"]):
                     tokens = Tokens.of(piece)
-                    follow_gradient(own, seen, bias, tokens, known.classes(tokens))
+                    for _, rows, bias, right in steps(tokens, known.places(tokens), biases):
+                        follow_gradient(own, seen, bias, rows, right)
             used = np.flatnonzero(seen)
             moved = (own[used] - start[used]) * seen[used, None]
             frame = pd.DataFrame(moved.astype(np.float32), columns=names)
@@ -209,11 +271,12 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
     Frequent words are scored on the spot. The others leave the task as (row, word) with their number and meet their
     counts in a join; no word is frequent enough there to fill one task.
     """
-    shared = SparkSession.active().sparkContext.broadcast((weights, class_bias(vocabulary), vocabulary))
+    shared = SparkSession.active().sparkContext.broadcast((weights, vocabulary))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, bias, known = shared.value
-        within = np.log10(known.class_tokens + known.class_words + 1.0)
+        weights, known = shared.value
+        biases = known.biases()
+        within = np.log10(known.place_tokens + known.place_words + 1.0)
         gains = np.log10(known.sent_counts + 1.0)
         for batch in batches:
             done = 0
@@ -222,15 +285,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
                 names = batch["id"].to_numpy(object)[done:done + len(piece)]
                 done += len(piece)
                 tokens = Tokens.of(piece)
-                classes = known.classes(tokens)
-                chance = np.empty(len(classes))
-                for start in range(0, len(classes), BATCH):
-                    own = classes[start:start + BATCH]
-                    scores, _, total = class_odds(weights, bias, tokens.rows(start, start + len(own)))
-                    chance[start:start + BATCH] = np.log10(np.exp(scores[np.arange(len(own)), own]) / total) - within[own]
-                size = np.diff(np.r_[tokens.starts, len(classes)])
-                sent = np.zeros(len(classes), bool)
-                gain = np.zeros(len(classes))
+                places = known.places(tokens)
+                chance = log_chances(weights, biases, tokens, places) - within[tuple(places)]
+                size = np.diff(np.r_[tokens.starts, len(chance)])
+                sent = np.zeros(len(chance), bool)
+                gain = np.zeros(len(chance))
                 if len(known.sent):
                     slot = np.minimum(np.searchsorted(known.sent, tokens.hashes), len(known.sent) - 1)
                     sent = known.sent[slot] == tokens.hashes

@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from repaycast.llm.lm import Tokens, count_words, learn_vocabulary, score_texts, train
+from repaycast.llm.lm import Tokens, count_words, learn_vocabulary, log_chances, score_texts, sums_of_runs, train
 
 
 @pytest.mark.parametrize("sent_words", [1 << 18, 10, 0])
@@ -40,3 +41,35 @@ def test_a_text_does_not_depend_on_its_neighbours():
     alone, after = Tokens.of(["one two three"]), Tokens.of(["x y z", "one two three"])
     assert (alone.rows(0, 4) == after.rows(4, 8)).all()
     assert (alone.endings == after.endings[4:]).all()
+
+
+@pytest.mark.parametrize("sent_words", [1 << 18, 0])
+def test_context_tells_apart_the_words_of_one_class(spark, sent_words):
+    # Made-up texts: 30 frequent words, and two rarer ones with the same ending that each follow a word of their own.
+    rng = random.Random(4)
+    frequent = [a + b for a in "abcde" for b in "uvwxyz"]
+    texts = [" ".join(rng.choices(frequent, k=20)) + (" left caring" if i % 2 else " right daring") for i in range(400)]
+    known = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    counts = count_words(known)
+    vocabulary = learn_vocabulary(counts, sent_words)
+    classes, _ = vocabulary.places(Tokens.of(["caring daring"]))
+    assert classes[0] == classes[1]
+    weights = train(known, vocabulary)
+    # Chances of every word after "left": the usual one is likeliest of its class, and all add up to one with the unseen.
+    words = sorted({w for t in texts for w in t.split()})
+    tokens = Tokens.of([f"left {w}" for w in words] + ["left"])
+    places = vocabulary.places(tokens)
+    chances = log_chances(weights, vocabulary.biases(), tokens, places)
+    seen = Counter(w for t in texts for w in [*t.split(), ""])
+    mass = (vocabulary.place_tokens + vocabulary.place_words + 1)[tuple(places)]
+    after = {w: 10**chances[i] * (seen[w] + 1) / mass[i] for w, i in [*zip(words, range(1, 3 * len(words), 3)), ("", -1)]}
+    assert after["caring"] > 5 * after["daring"]
+    assert 0.8 < sum(after.values()) <= 1
+
+
+def test_sums_of_short_and_long_runs():
+    values = np.arange(600, dtype=np.float32).reshape(200, 3)
+    first = np.array([0, 1, 3, 40, 72, 105])
+    order = np.arange(200)[::-1]
+    assert (sums_of_runs(values, order, first) == np.add.reduceat(values[order], first)).all()
+    assert sums_of_runs(values[:0], order[:0], first[:0]).shape == (0, 3)
